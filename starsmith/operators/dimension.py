@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.functions.columns import latest_order_columns
-from starsmith.operators.keys import consecutive_keys, max_key
+from starsmith.operators.keys import consecutive_keys
 
 FIRST_BATCH = "first_batch"
 
@@ -60,42 +60,42 @@ def members(sales: DataFrame, spec: DimensionSpec) -> DataFrame:
                          FIRST_BATCH)
 
 
-@dataclass
-class DimensionChange:
-    table: DataFrame
-    new_members: int
-    start_key: int
+def new_members(current: DataFrame | None, incoming: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Incoming members whose business id the dimension does not hold yet."""
+    if current is None:
+        return incoming
+    bk = spec.business_key
+    return incoming.join(current.select(bk).where(F.col(bk).isNotNull()), on=bk, how="left_anti")
 
 
 def upsert_dimension(current: DataFrame | None, incoming: DataFrame, spec: DimensionSpec,
-                     new_count: int | None = None) -> DimensionChange:
+                     new_count: int | None = None) -> DataFrame:
     """The dimension after upserting ``incoming`` (output of :func:`members`).
 
     ``current`` is None or empty on a first load; keys then start at 1.  The
     business id matches exactly; an id held by several current rows updates all
-    of them.
+    of them.  The current maximum key is a scalar subquery inside the plan, so
+    it costs no separate job.  ``new_count`` is the number of new members when
+    the caller has counted them already.
     """
     bk, key = spec.business_key, spec.key
     attrs = list(spec.attributes)
+    fresh = new_members(current, incoming, spec)
+    n_new = fresh.count() if new_count is None else new_count
     if current is None:
-        current = incoming.sparkSession.createDataFrame([], incoming.select(
-            bk, *attrs, F.lit(None).cast("long").alias(key)).schema)
+        keyed = consecutive_keys(fresh, [FIRST_BATCH, bk], key, 0, count=n_new)
+        return keyed.select(*spec.columns)
     current = current.select(*spec.columns)
-    start = max_key(current, key)
-
+    start = current.select(F.coalesce(F.max(key), F.lit(0).cast("long"))).scalar()
     hits = incoming.select(bk, *[F.col(a).alias(f"__new_{a}") for a in attrs],
                            F.lit(True).alias("__hit"))
     updated = (current.join(hits, on=bk, how="left")
                .select(bk, *[F.when(F.col("__hit"), F.col(f"__new_{a}"))
                              .otherwise(F.col(a)).alias(a) for a in attrs], key))
-    fresh = incoming.join(current.select(bk).where(F.col(bk).isNotNull()),
-                          on=bk, how="left_anti")
-    n_new = fresh.count() if new_count is None else new_count
     keyed = consecutive_keys(fresh, [FIRST_BATCH, bk], key, start, count=n_new)
-    table = updated.unionByName(keyed.select(*spec.columns))
-    return DimensionChange(table=table, new_members=n_new, start_key=start)
+    return updated.unionByName(keyed.select(*spec.columns))
 
 
 def build_dimension(sales: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The dimension of an empty target after loading ``sales`` (any number of batches)."""
-    return upsert_dimension(None, members(sales, spec), spec).table
+    return upsert_dimension(None, members(sales, spec), spec)

@@ -37,7 +37,8 @@ def max_key(df: DataFrame, key: str) -> int:
     return int(value) if value is not None else 0
 
 
-def consecutive_keys(df: DataFrame, order: Sequence[str | Column], key: str, start: int,
+def consecutive_keys(df: DataFrame, order: Sequence[str | Column], key: str,
+                     start: int | Column,
                      count: int | None = None, single_task_limit: int = SINGLE_TASK_LIMIT,
                      rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Add ``key`` = ``start`` + 1-based position of each row in ``order``.
@@ -47,12 +48,13 @@ def consecutive_keys(df: DataFrame, order: Sequence[str | Column], key: str, sta
     already knows it.
     """
     order_cols = _as_cols(order)
+    base = start if isinstance(start, Column) else F.lit(start).cast(T.LongType())
     n = df.count() if count is None else count
     if n == 0:
         return df.withColumn(key, F.lit(None).cast(T.LongType())).limit(0)
     if n <= single_task_limit:
         w = Window.orderBy(*order_cols)
-        return df.withColumn(key, (F.lit(start) + F.row_number().over(w)).cast(T.LongType()))
+        return df.withColumn(key, (base + F.row_number().over(w)).cast(T.LongType()))
 
     parts = max(2, -(-n // rows_per_partition))
     ranged = (df.repartitionByRange(parts, *order_cols)
@@ -70,5 +72,5 @@ def consecutive_keys(df: DataFrame, order: Sequence[str | Column], key: str, sta
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col(_PART) + 1)
     # monotonically_increasing_id = partition index << 33 | position in partition
     position = F.col(_MONO) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    return (tagged.withColumn(key, (F.lit(start) + offset + position + 1).cast(T.LongType()))
+    return (tagged.withColumn(key, (base + offset + position + 1).cast(T.LongType()))
             .drop(_PART, _MONO))

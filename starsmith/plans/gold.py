@@ -154,8 +154,8 @@ def dim_branch_from_legacy(spark: SparkSession, root: str, from_batch: int = 13)
         log.warning("legacy dim_branch keys these ids more than once: %s",
                     [(r["Branch_ID"], r["count"]) for r in sample])
     later = read_bronze(spark, root).where(F.col("batch_id") >= from_batch)
-    change = upsert_dimension(legacy, members(later, DIM_BRANCH), DIM_BRANCH)
-    return change.table.select(*legacy.columns)
+    table = upsert_dimension(legacy, members(later, DIM_BRANCH), DIM_BRANCH)
+    return table.select(*legacy.columns)
 
 
 def dim_dealer_as_of_batch(spark: SparkSession, root: str, batch_id: int = 24) -> DataFrame:

@@ -23,7 +23,9 @@ they appear in, and the fact takes each grain's latest batch.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import asdict, dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +33,10 @@ from pyspark.sql import types as T
 
 from starsmith.functions.columns import latest_first
 from starsmith.operators.dedupe import first_per_group
-from starsmith.operators.dimension import FIRST_BATCH, DimensionSpec, members, upsert_dimension
+from starsmith.operators.dimension import (FIRST_BATCH, DimensionSpec, members, new_members,
+                                           upsert_dimension)
 from starsmith.operators.fact import fact_rows
-from starsmith.operators.merge import assert_unique_keys, merge_upsert, unmatched
+from starsmith.operators.merge import DuplicateMergeKeys, merge_upsert
 from starsmith.plans.silver import silver_rows
 from starsmith.schemas import FACT_COLUMNS, FACT_KEYS, GRAIN, SILVER_COLUMNS, SILVER_SCHEMA
 from starsmith.sources.store import VersionedStore
@@ -103,6 +106,7 @@ class Warehouse:
         self.silver_path = f"{self.root}/silver/carsales"
         self.gold = VersionedStore(spark, f"{self.root}/gold")
         self.state = VersionedStore(spark, f"{self.root}/state")
+        self._mark = None  # (last batch, mark) as last read or written by this object
 
     # -- silver ----------------------------------------------------------------
     def write_silver(self, rows: DataFrame) -> None:
@@ -131,81 +135,136 @@ class Warehouse:
 
     def saved_mark(self):
         """(last loaded batch, its mark), or (None, None) before the first load."""
-        marks = self.marks()
-        if marks is None:
-            return None, None
-        row = marks.agg(F.max("batch_id"), F.max("mark")).first()
-        return row[0], row[1]
+        if self._mark is None:
+            marks = self.marks()
+            if marks is None:
+                return None, None
+            row = marks.agg(F.max("batch_id"), F.max("mark")).first()
+            self._mark = (row[0], row[1])
+        return self._mark
 
     def save_mark(self, batch_ids: Sequence[int], batch_mark) -> object:
         """Record the batches as loaded; the mark never moves backwards."""
         _, previous = self.saved_mark()
         mark = batch_mark if previous is None or (batch_mark is not None and batch_mark > previous) \
             else previous
-        now = self.spark.range(1).select(F.current_timestamp()).first()[0]
+        now = datetime.now(timezone.utc)
         rows = [(int(b), mark, now) for b in batch_ids]
         new = self.spark.createDataFrame(rows, MARKS_SCHEMA)
         old = self.marks()
         table = new if old is None else old.select(*MARKS_SCHEMA.fieldNames()).unionByName(new)
         self.state.write(MARKS_TABLE, table.coalesce(1))
+        last, _ = self.saved_mark()
+        self._mark = (max([b for b in [last, *batch_ids] if b is not None]), mark)
         return mark
 
 
+def _count_many(frames: dict[str, DataFrame], mark_of: str) -> tuple[dict[str, int], object]:
+    """Row counts of several frames, and the greatest ``updated_at`` of one, in one job."""
+    parts = []
+    for name, df in frames.items():
+        ts = F.col("updated_at") if name == mark_of else F.lit(None).cast(T.TimestampType())
+        parts.append(df.select(F.lit(name).alias("__name"), ts.alias("__ts")))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    rows = union.groupBy("__name").agg(F.count(F.lit(1)).alias("n"),
+                                       F.max("__ts").alias("ts")).collect()
+    counts = {name: 0 for name in frames}
+    mark = None
+    for row in rows:
+        counts[row["__name"]] = int(row["n"])
+        if row["__name"] == mark_of:
+            mark = row["ts"]
+    return counts, mark
+
+
+def _fact_source_check(facts: DataFrame, current: DataFrame | None) -> tuple[int, int]:
+    """(largest number of source rows sharing a key tuple, rows the merge inserts), one job."""
+    per_key = facts.groupBy(*FACT_KEYS).agg(F.count(F.lit(1)).alias("__n"))
+    if current is None:
+        row = per_key.agg(F.max("__n"), F.sum("__n")).first()
+        return int(row[0] or 0), int(row[1] or 0)
+    hit = current.select(*FACT_KEYS).withColumn("__m", F.lit(1))
+    cond = None
+    for k in FACT_KEYS:
+        term = per_key[k].eqNullSafe(hit[k])
+        cond = term if cond is None else cond & term
+    row = (per_key.join(hit, cond, "left")
+           .agg(F.max("__n"), F.sum(F.when(F.col("__m").isNull(), F.col("__n")))).first())
+    return int(row[0] or 0), int(row[1] or 0)
+
+
 def load_batches(wh: Warehouse, bronze: DataFrame, batch_ids: Sequence[int],
                  hook: WriteHook | None = None, as_one_batch: bool = False) -> BatchReport | None:
     """Load the given batches of ``bronze`` in one pass; None when they hold no rows.
 
     With ``as_one_batch`` the batches count as a single load for key order:
     new dimension members are keyed by id alone (an initial full load).
+    About nine Spark jobs per call: the silver write, one job counting silver
+    rows and new members, four dimension writes, the fact check, the fact
+    write and the mark.
     """
     hook = hook or (lambda table, batches: None)
     batch_ids = sorted(int(b) for b in batch_ids)
-    incoming = bronze.where(F.col("batch_id").isin(batch_ids))
+    landed = bronze.where(F.col("batch_id").isin(batch_ids))
 
     # 1. silver: one row per batch and grain, replacing the batches' partitions
-    wh.write_silver(silver_rows(incoming))
+    wh.write_silver(silver_rows(landed))
     silver = wh.silver(batch_ids)
-    stats = silver.agg(F.count(F.lit(1)), F.max("updated_at")).first()
-    n_silver, batch_mark = int(stats[0]), stats[1]
-    if n_silver == 0:
-        return None
     hook("silver", batch_ids)
 
     # 2. dimensions, each from the same silver rows
-    new_counts = {}
-    dims = []
+    currents, incoming, fresh = {}, {}, {}
     for spec in DIMENSIONS:
-        incoming = members(silver, spec)
+        currents[spec.name] = wh.dimension(spec)
+        found = members(silver, spec)
         if as_one_batch:
-            incoming = incoming.withColumn(FIRST_BATCH, F.lit(0))
-        change = upsert_dimension(wh.dimension(spec), incoming, spec)
-        wh.gold.write(spec.name, change.table)
-        new_counts[spec.name] = change.new_members
-        hook(spec.name, batch_ids)
-        dims.append((spec, wh.dimension(spec)))
+            found = found.withColumn(FIRST_BATCH, F.lit(0))
+        incoming[spec.name] = found
+        fresh[spec.name] = new_members(currents[spec.name], found, spec)
+    counts, batch_mark = _count_many({"silver": silver, **fresh}, mark_of="silver")
+    n_silver = counts["silver"]
+    if n_silver == 0:
+        return None
+
+    # The four dimensions are independent: their writes run as concurrent jobs.
+    def write_dimension(spec: DimensionSpec) -> str:
+        table = upsert_dimension(currents[spec.name], incoming[spec.name], spec,
+                                 new_count=counts[spec.name])
+        wh.gold.write(spec.name, table)
+        return spec.name
+
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        for done in as_completed([pool.submit(write_dimension, spec) for spec in DIMENSIONS]):
+            hook(done.result(), batch_ids)
+    dims = [(spec, wh.dimension(spec)) for spec in DIMENSIONS]
 
     # 3. fact: latest version per grain, upserted NULL-safely on the four keys
-    source = silver if len(batch_ids) == 1 else first_per_group(silver, GRAIN, latest_first(GRAIN))
+    single = len(batch_ids) == 1
+    source = silver if single else first_per_group(silver, GRAIN, latest_first(GRAIN))
     facts = fact_rows(source, dims)
     current = wh.fact()
-    assert_unique_keys(facts, FACT_KEYS)
+    widest, inserted = _fact_source_check(facts, current)
+    if widest > 1:
+        raise DuplicateMergeKeys(f"fact source repeats a key tuple {widest} times; not written")
+    n_fact = n_silver if single else None
     if current is None:
-        inserted = n_fact = source.count()
         wh.gold.write(FACT_TABLE, facts)
     else:
-        n_fact = source.count() if len(batch_ids) > 1 else n_silver
-        inserted = unmatched(facts, current, FACT_KEYS).count()
         wh.gold.write(FACT_TABLE, merge_upsert(current, facts, FACT_KEYS, validate=False))
     hook(FACT_TABLE, batch_ids)
+    if n_fact is None:
+        n_fact = facts.count()
 
     # 4. the mark, last
     mark = wh.save_mark(batch_ids, batch_mark)
     hook("mark", batch_ids)
     return BatchReport(
-        batch_id=batch_ids[-1], silver_rows=n_silver if len(batch_ids) == 1 else n_fact,
+        batch_id=batch_ids[-1], silver_rows=n_fact,
         fact_inserted=inserted, fact_updated=n_fact - inserted,
-        new_branches=new_counts[DIM_BRANCH.name], new_dealers=new_counts[DIM_DEALER.name],
-        new_models=new_counts[DIM_MODEL.name], new_dates=new_counts[DIM_DATE.name], mark=mark)
+        new_branches=counts[DIM_BRANCH.name], new_dealers=counts[DIM_DEALER.name],
+        new_models=counts[DIM_MODEL.name], new_dates=counts[DIM_DATE.name], mark=mark)
 
 
 def batch_ids_of(bronze: DataFrame) -> list[int]:

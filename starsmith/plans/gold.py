@@ -20,6 +20,7 @@ from starsmith.plans.load import (DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, L
                                   Warehouse, batch_ids_of, load_batches, load_pending,
                                   reports_frame, stop_after)
 from starsmith.plans.sql import CURRENT_SALES_SQL, SILVER_SQL, member_keys_sql, member_latest_sql
+from starsmith.plans.silver import silver_rows
 from starsmith.session import scratch_path
 from starsmith.sources.tables import read_bronze, read_table
 
@@ -50,6 +51,21 @@ def _empty_like(spark, columns_sql: str) -> DataFrame:
     return spark.sql(f"SELECT {columns_sql} WHERE false")
 
 
+def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Clean every bronze batch into silver (partitioned by batch) and read it back.
+
+    Bronze is read with its declared schema, so a missing or mistyped column
+    fails here.  Each batch replaces its own silver partition.
+    """
+    bronze = read_bronze(spark, root)
+    wh = new_warehouse(spark)
+    wh.write_silver(silver_rows(bronze))
+    return wh.silver()
+
+
+BRONZE_TO_SILVER_SQL = SILVER_SQL
+
+
 def dim_branch(spark: SparkSession, root: str) -> DataFrame:
     """Type 1 branch dimension after loading every batch in order."""
     wh = loaded_warehouse(spark, root)
@@ -250,3 +266,20 @@ SELECT p.batch_id, p.silver_rows, p.fact_inserted, p.silver_rows - p.fact_insert
 FROM per_batch p LEFT JOIN new_ids n ON p.batch_id = n.batch_id
 JOIN marks m ON p.batch_id = m.batch_id
 """
+
+_LATER = "(SELECT * FROM carsales_bronze WHERE batch_id >= 13) s"
+
+DIM_BRANCH_FROM_LEGACY_SQL = f"""
+WITH lat AS ({member_latest_sql("Branch_ID", "BranchName").replace("FROM carsales_bronze", "FROM " + _LATER)}),
+fb AS (SELECT Branch_ID, min(batch_id) AS fb FROM {_LATER}
+       WHERE Branch_ID IS NOT NULL GROUP BY Branch_ID),
+mx AS (SELECT max(dim_branch_key) AS m FROM legacy_dim_branch)
+SELECT l.Branch_ID, CASE WHEN lat.Branch_ID IS NOT NULL THEN lat.BranchName ELSE l.BranchName END
+         AS BranchName, l.dim_branch_key
+FROM legacy_dim_branch l LEFT JOIN lat ON l.Branch_ID = lat.Branch_ID
+UNION ALL
+SELECT fb.Branch_ID, lat.BranchName,
+       mx.m + row_number() OVER (ORDER BY fb.fb, fb.Branch_ID) AS dim_branch_key
+FROM fb JOIN lat ON fb.Branch_ID = lat.Branch_ID CROSS JOIN mx
+WHERE fb.Branch_ID NOT IN (SELECT Branch_ID FROM legacy_dim_branch WHERE Branch_ID IS NOT NULL)
+"""

@@ -16,7 +16,7 @@ from starsmith.operators.dimension import members
 from starsmith.operators.ranking import top_n_per_group
 from starsmith.plans.load import DIM_BRANCH, DIM_DEALER
 from starsmith.plans.silver import current_sales, silver_rows
-from starsmith.plans.sql import CURRENT_SALES_SQL, SILVER_SQL
+from starsmith.plans.sql import CURRENT_SALES_SQL, SILVER_SQL, member_latest_sql
 from starsmith.sources.tables import read_bronze
 
 
@@ -277,3 +277,12 @@ def fact_star_report(spark: SparkSession, root: str) -> DataFrame:
             .join(dealers, on="Dealer_ID", how="left")
             .select("Branch_ID", "Dealer_ID", "Model_ID", "Date_ID", "BranchName", "DealerName",
                     "model_category", "Revenue", "Units_Sold", "RevPerUnit"))
+
+
+FACT_STAR_REPORT_SQL = f"""
+SELECT c.Branch_ID, c.Dealer_ID, c.Model_ID, c.Date_ID, b.BranchName, d.DealerName,
+       c.model_category, c.Revenue, c.Units_Sold, c.RevPerUnit
+FROM ({CURRENT_SALES_SQL}) c
+LEFT JOIN ({member_latest_sql("Branch_ID", "BranchName")}) b ON c.Branch_ID = b.Branch_ID
+LEFT JOIN ({member_latest_sql("Dealer_ID", "DealerName")}) d ON c.Dealer_ID = d.Dealer_ID
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsmith.functions.columns import enrich_sales, latest_first
 from starsmith.operators.dedupe import first_per_group
 from starsmith.schemas import BRONZE_COLUMNS, GRAIN, SILVER_COLUMNS
+from starsmith.plans.sql import CURRENT_SALES_SQL
 from starsmith.sources.tables import read_bronze
 
 
@@ -40,3 +41,6 @@ def current_sales(bronze: DataFrame) -> DataFrame:
 def current_sale_rows(spark: SparkSession, root: str) -> DataFrame:
     """The current version of every sale, with model category and revenue per unit."""
     return current_sales(read_bronze(spark, root))
+
+
+CURRENT_SALE_ROWS_SQL = CURRENT_SALES_SQL

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,7 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Taken from the session (``spark.checkpoint.dir`` or the context's
     checkpoint directory).  Jobs that need scratch tables or a reliable
-    checkpoint put them below it, never in a machine-local folder.
+    checkpoint put them below it.  Only a local-mode session with no setting
+    gets a fresh local folder; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -63,9 +65,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if sc.master.startswith("local"):
+        # One machine: a fresh local folder is the shared folder.
+        local = tempfile.mkdtemp(prefix="starsmith-checkpoints-")
+        sc.setCheckpointDir(local)
+        return (sc.getCheckpointDir() or local).rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; name a shared folder for checkpoints "
-        "and scratch tables before running this job")
+        "and scratch tables before running this job on a cluster")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None) -> str:

@@ -38,7 +38,8 @@ from starsmith.operators.dimension import (FIRST_BATCH, DimensionSpec, members,
 from starsmith.operators.fact import fact_rows
 from starsmith.operators.merge import DuplicateMergeKeys, merge_upsert
 from starsmith.plans.silver import silver_rows
-from starsmith.schemas import FACT_COLUMNS, FACT_KEYS, GRAIN, SILVER_COLUMNS, SILVER_SCHEMA
+from starsmith.schemas import (BRONZE_COLUMNS, FACT_COLUMNS, FACT_KEYS, GRAIN, SILVER_COLUMNS,
+                               SILVER_SCHEMA)
 from starsmith.sources.store import VersionedStore
 
 DIM_BRANCH = DimensionSpec("dim_branch", "Branch_ID", ("BranchName",), "dim_branch_key")
@@ -114,6 +115,9 @@ class Warehouse:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.silver_path))
 
+    def has_silver(self) -> bool:
+        return self.gold._exists(self.silver_path)
+
     def silver(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         df = self.spark.read.schema(SILVER_SCHEMA).parquet(self.silver_path).select(*SILVER_COLUMNS)
         if batch_ids is not None:
@@ -195,6 +199,24 @@ def _fact_source_check(facts: DataFrame, current: DataFrame | None) -> tuple[int
     return int(row[0] or 0), int(row[1] or 0)
 
 
+def write_silver_batches(wh: Warehouse, rows: DataFrame, batch_ids: Sequence[int],
+                         merge: bool = False) -> None:
+    """Write the silver partitions of ``batch_ids`` from bronze ``rows``.
+
+    With ``merge`` the rows are combined with what those partitions already
+    hold (for batches that arrive in several pieces, as in a stream): the
+    latest version per grain over both wins, so writing the same rows twice
+    changes nothing.  The merged rows are checkpointed before the partitions
+    are replaced, because the job would otherwise read the files it replaces.
+    """
+    landed = rows.where(F.col("batch_id").isin(list(batch_ids))).select(*BRONZE_COLUMNS)
+    if merge and wh.has_silver():
+        landed = landed.unionByName(wh.silver(batch_ids).select(*BRONZE_COLUMNS))
+        wh.write_silver(silver_rows(landed).checkpoint(eager=True))
+    else:
+        wh.write_silver(silver_rows(landed))
+
+
 def load_batches(wh: Warehouse, bronze: DataFrame, batch_ids: Sequence[int],
                  hook: WriteHook | None = None, as_one_batch: bool = False) -> BatchReport | None:
     """Load the given batches of ``bronze`` in one pass; None when they hold no rows.
@@ -207,12 +229,19 @@ def load_batches(wh: Warehouse, bronze: DataFrame, batch_ids: Sequence[int],
     """
     hook = hook or (lambda table, batches: None)
     batch_ids = sorted(int(b) for b in batch_ids)
-    landed = bronze.where(F.col("batch_id").isin(batch_ids))
 
     # 1. silver: one row per batch and grain, replacing the batches' partitions
-    wh.write_silver(silver_rows(landed))
-    silver = wh.silver(batch_ids)
+    write_silver_batches(wh, bronze, batch_ids)
     hook("silver", batch_ids)
+    return load_gold(wh, batch_ids, hook, as_one_batch)
+
+
+def load_gold(wh: Warehouse, batch_ids: Sequence[int], hook: WriteHook | None = None,
+              as_one_batch: bool = False) -> BatchReport | None:
+    """Load the dimensions, the fact and the mark from the silver rows of ``batch_ids``."""
+    hook = hook or (lambda table, batches: None)
+    batch_ids = sorted(int(b) for b in batch_ids)
+    silver = wh.silver(batch_ids)
 
     # 2. dimensions, each from the same silver rows
     currents, incoming, fresh = {}, {}, {}

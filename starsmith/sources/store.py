@@ -2,7 +2,7 @@
 
 Plain Parquet has no transaction log, and a table cannot be overwritten while
 the job that computes its new contents still reads it.  Each write of a table
-therefore goes to a new folder ``<root>/<name>/v<NNNNNNNN>``; a version counts
+therefore goes to a new folder ``<root>/<name>/v<NNNNNNNN>-<attempt>``; a version counts
 once Spark's committer has left its ``_SUCCESS`` marker, and readers take the
 newest committed version.  A write that stops halfway leaves no marker, so the
 previous version stays the readable table, and re-running the step simply
@@ -16,10 +16,13 @@ local disks, HDFS and object stores.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{8})$")
+# A version folder: ``v<8 digits>``, with an attempt suffix when several runs
+# may write the same version number.
+_VERSION = re.compile(r"^v(\d{8})(?:-[0-9a-f]+)?$")
 
 
 class VersionedStore:
@@ -47,14 +50,18 @@ class VersionedStore:
         return f"{self.root}/{name}"
 
     # -- versions ------------------------------------------------------------
-    def versions(self, name: str) -> list[int]:
-        """Committed version numbers of ``name``, ascending."""
-        out = []
-        for child in self._children(self.table_dir(name)):
+    def _committed(self, name: str) -> dict[int, str]:
+        """Committed version number -> its folder name (the first committed attempt)."""
+        out: dict[int, str] = {}
+        for child in sorted(self._children(self.table_dir(name))):
             m = _VERSION.match(child)
             if m and self._exists(f"{self.table_dir(name)}/{child}/_SUCCESS"):
-                out.append(int(m.group(1)))
-        return sorted(out)
+                out.setdefault(int(m.group(1)), child)
+        return out
+
+    def versions(self, name: str) -> list[int]:
+        """Committed version numbers of ``name``, ascending."""
+        return sorted(self._committed(name))
 
     def latest_version(self, name: str) -> int | None:
         v = self.versions(name)
@@ -64,25 +71,44 @@ class VersionedStore:
         return self.latest_version(name) is not None
 
     def version_path(self, name: str, version: int) -> str:
-        return f"{self.table_dir(name)}/v{version:08d}"
+        folder = self._committed(name).get(version, f"v{version:08d}")
+        return f"{self.table_dir(name)}/{folder}"
+
+    def read(self, name: str, version: int | None = None,
+             at_most: int | None = None) -> DataFrame | None:
+        """The newest committed version, the given one, or the newest up to ``at_most``.
 
-    def read(self, name: str, version: int | None = None) -> DataFrame | None:
-        """The newest committed version (or the given one); None if there is none."""
-        v = self.latest_version(name) if version is None else version
+        None when there is no such version.
+        """
+        if version is not None:
+            v = version
+        elif at_most is not None:
+            older = [x for x in self.versions(name) if x <= at_most]
+            v = older[-1] if older else None
+        else:
+            v = self.latest_version(name)
         if v is None:
             return None
         return self.spark.read.parquet(self.version_path(name, v))
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version of ``name`` and return its number.
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+              version: int | None = None) -> int:
+        """Write ``df`` as the next version of ``name`` (or as ``version``); return its number.
 
         Numbers never repeat: a folder left by a stopped write is skipped too.
+        With an explicit ``version`` that is already committed nothing is
+        written: a replayed step that computes the same version is a no-op.
         """
-        taken = [int(m.group(1)) for c in self._children(self.table_dir(name))
-                 if (m := _VERSION.match(c))]
-        version = (max(taken) + 1) if taken else 1
+        if version is not None and version in self.versions(name):
+            return version
+        if version is None:
+            taken = [int(m.group(1)) for c in self._children(self.table_dir(name))
+                     if (m := _VERSION.match(c))]
+            version = (max(taken) + 1) if taken else 1
+        # A fresh attempt folder, so a folder left by a stopped attempt is never reused.
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(name, version))
+        writer.parquet(f"{self.table_dir(name)}/{folder}")
         return version

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsmith.functions.columns import any_null, enrich_sales, null_names, rev_per_unit
+from starsmith.functions.text import normalise_name
+from starsmith.operators.components import min_label_components
 from starsmith.operators.dedupe import whole_row_copies
 from starsmith.operators.dimension import build_dimension
 from starsmith.operators.fact import attach_keys
@@ -410,3 +412,20 @@ SELECT Branch_ID, count(*) AS n_rows, list_sort(list(dim_branch_key)) AS keys,
 FROM legacy_dim_branch GROUP BY Branch_ID HAVING Branch_ID IS NULL OR count(*) > 1
 """
 
+
+
+def dealer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Dealer ids grouped by shared normalised names, as candidates for one real dealer.
+
+    Names are normalised once per distinct (id, name) pair; clusters are the
+    connected components of ids linked through a shared name, labelled by
+    their least id.
+    """
+    bronze = read_bronze(spark, root).where(F.col("Dealer_ID").isNotNull())
+    pairs = bronze.select("Dealer_ID", "DealerName").distinct()
+    edges = (pairs.select("Dealer_ID", normalise_name("DealerName").alias("name"))
+             .where(F.col("name").isNotNull()).distinct())
+    ids = pairs.select("Dealer_ID").distinct()
+    labels = min_label_components(ids, edges, "Dealer_ID", "name", "cluster_id")
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, on="cluster_id").select("Dealer_ID", "cluster_id", "cluster_size")

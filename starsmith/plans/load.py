@@ -40,7 +40,7 @@ from starsmith.operators.merge import DuplicateMergeKeys, merge_upsert
 from starsmith.plans.silver import silver_rows
 from starsmith.schemas import (BRONZE_COLUMNS, FACT_COLUMNS, FACT_KEYS, GRAIN, SILVER_COLUMNS,
                                SILVER_SCHEMA)
-from starsmith.sources.store import VersionedStore
+from starsmith.sources.store import PartitionedVersionedStore, VersionedStore
 
 DIM_BRANCH = DimensionSpec("dim_branch", "Branch_ID", ("BranchName",), "dim_branch_key")
 DIM_DEALER = DimensionSpec("dim_dealer", "Dealer_ID", ("DealerName",), "dim_dealer_key")
@@ -49,6 +49,17 @@ DIM_DATE = DimensionSpec("dim_date", "Date_ID", (), "dim_date_key")
 DIMENSIONS = (DIM_BRANCH, DIM_DEALER, DIM_MODEL, DIM_DATE)
 FACT_TABLE = "factsales"
 MARKS_TABLE = "load_marks"
+# The fact is stored in partitions of consecutive date keys; a load rewrites
+# only the partitions its sales fall in.  Date keys follow the order in which
+# dates first appear, so a batch's sales land in a few recent partitions and
+# its corrections in a few older ones.
+FACT_PART = "fact_part"
+FACT_PARTITION_WIDTH = 32
+
+
+def fact_partition(width: int = FACT_PARTITION_WIDTH):
+    """The fact's partition value: the date key's range (a function of the merge key)."""
+    return F.floor(F.col("dim_date_key") / width).cast("long")
 
 MARKS_SCHEMA = T.StructType([
     T.StructField("batch_id", T.IntegerType(), False),
@@ -107,6 +118,7 @@ class Warehouse:
         self.silver_path = f"{self.root}/silver/carsales"
         self.gold = VersionedStore(spark, f"{self.root}/gold")
         self.state = VersionedStore(spark, f"{self.root}/state")
+        self.facts = PartitionedVersionedStore(spark, f"{self.root}/gold", FACT_PART)
         self._mark = None  # (last batch, mark) as last read or written by this object
 
     # -- silver ----------------------------------------------------------------
@@ -129,8 +141,9 @@ class Warehouse:
         df = self.gold.read(spec.name)
         return None if df is None else df.select(*spec.columns)
 
-    def fact(self) -> DataFrame | None:
-        df = self.gold.read(FACT_TABLE)
+    def fact(self, partitions: list | None = None) -> DataFrame | None:
+        """The fact, or only the given partitions of it; None before the first load."""
+        df = self.facts.read(FACT_TABLE, partitions)
         return None if df is None else df.select(*FACT_COLUMNS)
 
     # -- marks -----------------------------------------------------------------
@@ -272,16 +285,19 @@ def load_gold(wh: Warehouse, batch_ids: Sequence[int], hook: WriteHook | None =
     # 3. fact: latest version per grain, upserted NULL-safely on the four keys
     single = len(batch_ids) == 1
     source = silver if single else first_per_group(silver, GRAIN, latest_first(GRAIN))
-    facts = fact_rows(source, dims)
-    current = wh.fact()
+    facts = fact_rows(source, dims).withColumn(FACT_PART, fact_partition())
+    touched = [r[0] for r in facts.select(FACT_PART).distinct().collect()]
+    current = wh.fact(touched)
+    if current is not None:
+        current = current.withColumn(FACT_PART, fact_partition())
     widest, inserted = _fact_source_check(facts, current)
     if widest > 1:
         raise DuplicateMergeKeys(f"fact source repeats a key tuple {widest} times; not written")
     n_fact = n_silver if single else None
     if current is None:
-        wh.gold.write(FACT_TABLE, facts)
+        wh.facts.write(FACT_TABLE, facts)
     else:
-        wh.gold.write(FACT_TABLE, merge_upsert(current, facts, FACT_KEYS, validate=False))
+        wh.facts.write(FACT_TABLE, merge_upsert(current, facts, FACT_KEYS, validate=False))
     hook(FACT_TABLE, batch_ids)
     if n_fact is None:
         n_fact = facts.count()

@@ -112,3 +112,61 @@ class VersionedStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_dir(name)}/{folder}")
         return version
+
+
+class PartitionedVersionedStore:
+    """A table whose loads replace only the partitions they touch.
+
+    Each load writes the touched partitions, partitioned by one column, into a
+    new version folder ``<root>/<name>/v<NNNNNNNN>-<attempt>/<col>=<value>/``;
+    the version counts once its ``_SUCCESS`` marker exists, so a load is
+    atomic.  The table is, per partition value, that partition's folder in the
+    newest committed version holding it.  A load therefore rewrites the rows of
+    the partitions it changes, not the whole table, and a stopped load leaves
+    the previous table readable.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_col: str):
+        self.versions_store = VersionedStore(spark, root)
+        self.spark = spark
+        self.partition_col = partition_col
+
+    def _current_folders(self, name: str) -> dict[str, str]:
+        """Partition folder name (``col=value``) -> path of its newest committed copy."""
+        store = self.versions_store
+        out: dict[str, str] = {}
+        for version in store.versions(name):
+            base = store.version_path(name, version)
+            for child in store._children(base):
+                if child.startswith(f"{self.partition_col}="):
+                    out[child] = f"{base}/{child}"
+        return out
+
+    def exists(self, name: str) -> bool:
+        return self.versions_store.exists(name)
+
+    def read(self, name: str, values: list | None = None, schema=None) -> DataFrame | None:
+        """The table (or the given partition values of it); None before the first load.
+
+        The partition column is not part of the result.
+        """
+        folders = self._current_folders(name)
+        if not folders:
+            return None
+        if values is not None:
+            wanted = {self._folder_name(v) for v in values}
+            folders = {k: p for k, p in folders.items() if k in wanted}
+        if not folders:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*sorted(folders.values()))
+
+    def _folder_name(self, value) -> str:
+        text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+        return f"{self.partition_col}={text}"
+
+    def write(self, name: str, df: DataFrame) -> int:
+        """Write ``df`` (holding the partition column) as a new version of its partitions."""
+        return self.versions_store.write(name, df, partition_by=[self.partition_col])

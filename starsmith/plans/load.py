@@ -136,6 +136,17 @@ class Warehouse:
             df = df.where(F.col("batch_id").isin(list(batch_ids)))
         return df
 
+    # -- checks ----------------------------------------------------------------
+    @property
+    def checks_path(self) -> str:
+        return f"{self.root}/checks/bronze_rules"
+
+    def write_batch_checks(self, counts: DataFrame) -> DataFrame:
+        """Store per-batch rule counts beside the batches' silver; a re-check replaces them."""
+        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.checks_path))
+        return self.spark.read.parquet(self.checks_path).select("batch_id", "rule", "rows")
+
     # -- gold ------------------------------------------------------------------
     def dimension(self, spec: DimensionSpec) -> DataFrame | None:
         df = self.gold.read(spec.name)

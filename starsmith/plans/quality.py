@@ -18,9 +18,10 @@ from starsmith.operators.components import min_label_components
 from starsmith.operators.dedupe import whole_row_copies
 from starsmith.operators.dimension import build_dimension
 from starsmith.operators.fact import attach_keys
-from starsmith.plans.load import DIM_BRANCH, DIMENSIONS
+from starsmith.plans.load import DIM_BRANCH, DIMENSIONS, Warehouse
 from starsmith.plans.sql import BRONZE_COLUMNS_SQL, member_keys_sql
 from starsmith.schemas import BRONZE_COLUMNS, FACT_KEYS, GRAIN
+from starsmith.session import scratch_path
 from starsmith.sources.tables import read_bronze, read_table
 
 # The four business ids and the short names the member reports use for them.
@@ -238,8 +239,13 @@ def validate_batches(bronze: DataFrame) -> DataFrame:
 
 
 def validate_bronze_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Per batch, how many bronze rows break each basic data rule."""
-    return validate_batches(read_bronze(spark, root))
+    """Per batch, how many bronze rows break each basic data rule, stored beside the batch.
+
+    The counts go to the warehouse's checks folder, partitioned by batch like
+    silver, and are returned as stored.
+    """
+    wh = Warehouse(spark, scratch_path(spark, "checks"))
+    return wh.write_batch_checks(validate_batches(read_bronze(spark, root)))
 
 
 VALIDATE_BRONZE_BATCH_SQL = """

@@ -47,10 +47,6 @@ def loaded_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return wh
 
 
-def _empty_like(spark, columns_sql: str) -> DataFrame:
-    return spark.sql(f"SELECT {columns_sql} WHERE false")
-
-
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Clean every bronze batch into silver (partitioned by batch) and read it back.
 

@@ -128,7 +128,7 @@ class Warehouse:
          .partitionBy("batch_id").parquet(self.silver_path))
 
     def has_silver(self) -> bool:
-        return self.gold._exists(self.silver_path)
+        return self.gold.path_exists(self.silver_path)
 
     def silver(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         df = self.spark.read.schema(SILVER_SCHEMA).parquet(self.silver_path).select(*SILVER_COLUMNS)

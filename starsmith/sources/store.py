@@ -37,10 +37,10 @@ class VersionedStore:
         self._fs = self._Path(self.root).getFileSystem(conf)
 
     # -- file-system helpers -------------------------------------------------
-    def _exists(self, path: str) -> bool:
+    def path_exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
-    def _children(self, path: str) -> list[str]:
+    def children(self, path: str) -> list[str]:
         p = self._Path(path)
         if not self._fs.exists(p):
             return []
@@ -53,9 +53,9 @@ class VersionedStore:
     def _committed(self, name: str) -> dict[int, str]:
         """Committed version number -> its folder name (the first committed attempt)."""
         out: dict[int, str] = {}
-        for child in sorted(self._children(self.table_dir(name))):
+        for child in sorted(self.children(self.table_dir(name))):
             m = _VERSION.match(child)
-            if m and self._exists(f"{self.table_dir(name)}/{child}/_SUCCESS"):
+            if m and self.path_exists(f"{self.table_dir(name)}/{child}/_SUCCESS"):
                 out.setdefault(int(m.group(1)), child)
         return out
 
@@ -102,7 +102,7 @@ class VersionedStore:
         if version is not None and version in self.versions(name):
             return version
         if version is None:
-            taken = [int(m.group(1)) for c in self._children(self.table_dir(name))
+            taken = [int(m.group(1)) for c in self.children(self.table_dir(name))
                      if (m := _VERSION.match(c))]
             version = (max(taken) + 1) if taken else 1
         # A fresh attempt folder, so a folder left by a stopped attempt is never reused.
@@ -137,7 +137,7 @@ class PartitionedVersionedStore:
         out: dict[str, str] = {}
         for version in store.versions(name):
             base = store.version_path(name, version)
-            for child in store._children(base):
+            for child in store.children(base):
                 if child.startswith(f"{self.partition_col}="):
                     out[child] = f"{base}/{child}"
         return out

@@ -70,7 +70,7 @@ def silver_stream(spark: SparkSession, source: str, warehouse: str, checkpoint:
 def silver_batches(wh: Warehouse) -> list[int]:
     """Batch ids with a silver partition (from the folder listing, no job)."""
     out = []
-    for name in wh.gold._children(wh.silver_path):
+    for name in wh.gold.children(wh.silver_path):
         if name.startswith("batch_id="):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
@@ -222,7 +222,7 @@ def late_rows_against(rows: DataFrame, marks: DataFrame) -> DataFrame:
 def late_alerts(state: VersionedStore) -> DataFrame | None:
     """Every alert written so far, over all epochs."""
     paths = [state.version_path(name, state.latest_version(name))
-             for name in sorted(state._children(state.root))
+             for name in sorted(state.children(state.root))
              if name.startswith(ALERTS_PREFIX) and state.exists(name)]
     if not paths:
         return None

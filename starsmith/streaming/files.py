@@ -66,7 +66,7 @@ def csv_file_stream(spark: SparkSession, landing: str, output_root: str, checkpo
 
 def _epoch_tables(store: VersionedStore, prefix: str) -> DataFrame | None:
     paths = [store.version_path(name, store.latest_version(name))
-             for name in sorted(store._children(store.root))
+             for name in sorted(store.children(store.root))
              if name.startswith(prefix) and store.exists(name)]
     return store.spark.read.parquet(*paths) if paths else None
 

@@ -10,8 +10,8 @@ and Year are each empty or an optional minus sign and digits that fit the
 column's type.  Invalid lines are set aside with the first reason that
 applies: ``unterminated_quote``, ``field_count``, ``bad_number``.
 
-Parsing is all built-in expressions (a regex split on commas followed by an
-even number of quotes, then per-field unquoting), so it runs inside
+Parsing is all built-in expressions (a comma split whose fragments are glued
+back while a quote is open, then per-field unquoting), so it runs inside
 whole-stage codegen on every partition with no Python in the path.  Lines are
 independent; the header is recognised by its line number, so no file has to
 be read in one piece.
@@ -26,8 +26,22 @@ from starsmith.schemas import SALE_FIELDS
 
 BOM = "\ufeff"  # byte-order mark
 N_FIELDS = len(SALE_FIELDS)
-# A comma outside quotes: followed by an even number of quote characters.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Split on every comma, then glue fragments back while a quote is open: a
+# comma separates fields exactly when an even number of quotes precede it.
+# One pass over the fragments, so long lines cost linear time.
+_SPLIT_OUTSIDE_QUOTES = """
+aggregate(
+  split(__text, ',', -1),
+  named_struct('f', cast(array() AS array<string>), 'o', false),
+  (acc, x) -> IF(acc.o,
+    named_struct(
+      'f', concat(slice(acc.f, 1, size(acc.f) - 1), array(concat(element_at(acc.f, -1), ',', x))),
+      'o', acc.o != ((length(x) - length(replace(x, '"', ''))) % 2 = 1)),
+    named_struct(
+      'f', concat(acc.f, array(x)),
+      'o', (length(x) - length(replace(x, '"', ''))) % 2 = 1)),
+  acc -> acc.f)
+"""
 _INTEGER = r"^-?[0-9]+$"
 
 KIND_HEADER, KIND_BLANK, KIND_VALID, KIND_INVALID = "header", "blank", "valid", "invalid"
@@ -49,7 +63,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                        .otherwise(F.col("__nocr")))
     quotes = F.length("__text") - F.length(F.regexp_replace("__text", '"', ""))
     df = df.withColumn("__open", (quotes % 2) == 1)
-    df = df.withColumn("__parts", F.split("__text", _SPLIT_OUTSIDE_QUOTES, -1))
+    # The split and the unquoting are the costly steps.  Each is computed by a
+    # one-row generator (inline of a one-element array): the optimizer does
+    # not copy expressions across a generator, so every line is parsed once
+    # even though later columns and filters refer to the result many times.
+    df = df.select("*", F.inline(F.array(F.struct(F.expr(_SPLIT_OUTSIDE_QUOTES).alias("__parts")))))
 
     def unquote(raw):
         quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
@@ -59,7 +77,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     # One expression unquotes every field; later columns refer to its result,
     # so no per-field expression is repeated in the generated code.
-    df = df.withColumn("__u", F.transform("__parts", unquote))
+    df = df.select("*", F.inline(F.array(F.struct(F.transform("__parts", unquote).alias("__u")))))
     typed, bad_numbers = {}, []
     for i, (name, dtype) in enumerate(SALE_FIELDS):
         text = F.col("__u").getItem(i)

@@ -123,7 +123,7 @@ class Warehouse:
 
     # -- silver ----------------------------------------------------------------
     def write_silver(self, rows: DataFrame) -> None:
-        (rows.select(*SILVER_COLUMNS).write.mode("overwrite")
+        (rows.select(*SILVER_COLUMNS).hint("rebalance", "batch_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.silver_path))
 
@@ -274,7 +274,9 @@ def load_gold(wh: Warehouse, batch_ids: Sequence[int], hook: WriteHook | None =
         found = members(silver, spec)
         if as_one_batch:
             found = found.withColumn(FIRST_BATCH, F.lit(0))
-        incoming[spec.name] = found
+        # Members are counted, then upserted: keep them for the load (a cache;
+        # lost blocks are recomputed from the silver files).
+        incoming[spec.name] = found.persist()
         fresh[spec.name] = new_members(currents[spec.name], found, spec)
     counts, batch_mark = _count_many({"silver": silver, **fresh}, mark_of="silver")
     n_silver = counts["silver"]
@@ -296,22 +298,25 @@ def load_gold(wh: Warehouse, batch_ids: Sequence[int], hook: WriteHook | None =
     # 3. fact: latest version per grain, upserted NULL-safely on the four keys
     single = len(batch_ids) == 1
     source = silver if single else first_per_group(silver, GRAIN, latest_first(GRAIN))
-    facts = fact_rows(source, dims).withColumn(FACT_PART, fact_partition())
-    touched = [r[0] for r in facts.select(FACT_PART).distinct().collect()]
+    for found in incoming.values():
+        found.unpersist()
+    # The fact rows feed the partition list, the check and the write: a
+    # reliable checkpoint computes them once and fixes them for all three.
+    facts = fact_rows(source, dims).withColumn(FACT_PART, fact_partition()).checkpoint(eager=True)
+    per_part = facts.groupBy(FACT_PART).count().collect()
+    touched = [r[0] for r in per_part]
     current = wh.fact(touched)
     if current is not None:
         current = current.withColumn(FACT_PART, fact_partition())
     widest, inserted = _fact_source_check(facts, current)
     if widest > 1:
         raise DuplicateMergeKeys(f"fact source repeats a key tuple {widest} times; not written")
-    n_fact = n_silver if single else None
+    n_fact = sum(r[1] for r in per_part)
     if current is None:
         wh.facts.write(FACT_TABLE, facts)
     else:
         wh.facts.write(FACT_TABLE, merge_upsert(current, facts, FACT_KEYS, validate=False))
     hook(FACT_TABLE, batch_ids)
-    if n_fact is None:
-        n_fact = facts.count()
 
     # 4. the mark, last
     mark = wh.save_mark(batch_ids, batch_mark)

@@ -107,6 +107,11 @@ class VersionedStore:
             version = (max(taken) + 1) if taken else 1
         # A fresh attempt folder, so a folder left by a stopped attempt is never reused.
         folder = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
+        if partition_by:
+            # Rebalance on the partition columns: adaptive execution merges small
+            # pieces and splits skewed ones, so each partition gets a few
+            # right-sized files instead of one file per task.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -268,15 +268,16 @@ def load_gold(wh: Warehouse, batch_ids: Sequence[int], hook: WriteHook | None =
     silver = wh.silver(batch_ids)
 
     # 2. dimensions, each from the same silver rows
+    single = len(batch_ids) == 1
     currents, incoming, fresh = {}, {}, {}
     for spec in DIMENSIONS:
         currents[spec.name] = wh.dimension(spec)
         found = members(silver, spec)
         if as_one_batch:
             found = found.withColumn(FIRST_BATCH, F.lit(0))
-        # Members are counted, then upserted: keep them for the load (a cache;
-        # lost blocks are recomputed from the silver files).
-        incoming[spec.name] = found.persist()
+        # Members are counted, then upserted.  Over many batches they are worth
+        # keeping for the load (a cache; lost blocks are recomputed from silver).
+        incoming[spec.name] = found if single else found.persist()
         fresh[spec.name] = new_members(currents[spec.name], found, spec)
     counts, batch_mark = _count_many({"silver": silver, **fresh}, mark_of="silver")
     n_silver = counts["silver"]
@@ -296,13 +297,16 @@ def load_gold(wh: Warehouse, batch_ids: Sequence[int], hook: WriteHook | None =
     dims = [(spec, wh.dimension(spec)) for spec in DIMENSIONS]
 
     # 3. fact: latest version per grain, upserted NULL-safely on the four keys
-    single = len(batch_ids) == 1
     source = silver if single else first_per_group(silver, GRAIN, latest_first(GRAIN))
-    for found in incoming.values():
-        found.unpersist()
-    # The fact rows feed the partition list, the check and the write: a
-    # reliable checkpoint computes them once and fixes them for all three.
-    facts = fact_rows(source, dims).withColumn(FACT_PART, fact_partition()).checkpoint(eager=True)
+    if not single:
+        for found in incoming.values():
+            found.unpersist()
+    # The fact rows feed the partition list, the check and the write.  For a
+    # catch-up load they come from a dedupe over many batches, so a reliable
+    # checkpoint computes them once; one batch's rows are cheap to recompute.
+    facts = fact_rows(source, dims).withColumn(FACT_PART, fact_partition())
+    if not single:
+        facts = facts.checkpoint(eager=True)
     per_part = facts.groupBy(FACT_PART).count().collect()
     touched = [r[0] for r in per_part]
     current = wh.fact(touched)

@@ -51,11 +51,16 @@ class VersionedStore:
 
     # -- versions ------------------------------------------------------------
     def _committed(self, name: str) -> dict[int, str]:
-        """Committed version number -> its folder name (the first committed attempt)."""
+        """Committed version number -> its folder name (the first committed attempt).
+
+        One glob for the commit markers, however many versions there are.
+        """
+        pattern = self._Path(f"{self.table_dir(name)}/v*/_SUCCESS")
+        found = self._fs.globStatus(pattern) or []
         out: dict[int, str] = {}
-        for child in sorted(self.children(self.table_dir(name))):
+        for child in sorted(st.getPath().getParent().getName() for st in found):
             m = _VERSION.match(child)
-            if m and self.path_exists(f"{self.table_dir(name)}/{child}/_SUCCESS"):
+            if m:
                 out.setdefault(int(m.group(1)), child)
         return out
 
@@ -80,16 +85,15 @@ class VersionedStore:
 
         None when there is no such version.
         """
+        committed = self._committed(name)
         if version is not None:
-            v = version
-        elif at_most is not None:
-            older = [x for x in self.versions(name) if x <= at_most]
-            v = older[-1] if older else None
+            v = version if version in committed else None
         else:
-            v = self.latest_version(name)
+            eligible = [x for x in committed if at_most is None or x <= at_most]
+            v = max(eligible) if eligible else None
         if v is None:
             return None
-        return self.spark.read.parquet(self.version_path(name, v))
+        return self.spark.read.parquet(f"{self.table_dir(name)}/{committed[v]}")
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
               version: int | None = None) -> int:
@@ -140,8 +144,9 @@ class PartitionedVersionedStore:
         """Partition folder name (``col=value``) -> path of its newest committed copy."""
         store = self.versions_store
         out: dict[str, str] = {}
-        for version in store.versions(name):
-            base = store.version_path(name, version)
+        committed = store._committed(name)
+        for version in sorted(committed):
+            base = f"{store.table_dir(name)}/{committed[version]}"
             for child in store.children(base):
                 if child.startswith(f"{self.partition_col}="):
                     out[child] = f"{base}/{child}"

@@ -20,7 +20,10 @@ from starsmith.operators.keys import consecutive_keys
 from starsmith.operators.merge import merge_upsert
 from starsmith.plans.load import (DIM_BRANCH, DIM_DEALER, DIMENSIONS, Warehouse, batch_ids_of,
                                   load_batches, load_pending)
+from starsmith.plans import gold as _gold
 from starsmith.plans.silver import current_sales, silver_rows
+from starsmith.plans.sql import (BRONZE_COLUMNS_SQL, CURRENT_SALES_SQL, SILVER_SQL,
+                                 member_keys_sql)
 from starsmith.schemas import BRONZE_SCHEMA, FACT_COLUMNS, FACT_KEYS, GRAIN, SILVER_COLUMNS
 from starsmith.session import scratch_path
 from starsmith.sources.tables import read_bronze, table_path
@@ -325,3 +328,65 @@ def incremental_load(spark: SparkSession, root: str) -> DataFrame:
         return wh.silver()
     return silver_rows(bronze).select(*SILVER_COLUMNS)
 
+
+
+# -- reference SQL for the steps whose result SQL can state ----------------------------------
+
+SCAN_PARQUET_SQL = "SELECT * FROM carsales_bronze"
+SCAN_PATH_SQL_SQL = SCAN_PARQUET_SQL
+SCAN_TABLE_SQL = SCAN_PARQUET_SQL
+FILTER_EMPTY_SQL = "SELECT * FROM carsales_bronze WHERE false"
+SCAN_OR_EMPTY_SQL = ("SELECT Branch_ID, BranchName, CAST(NULL AS BIGINT) AS dim_branch_key "
+                     "FROM carsales_bronze WHERE false")
+FILTER_HAVING_SQL = ("SELECT Branch_ID, count(*) AS count FROM carsales_bronze "
+                     "GROUP BY Branch_ID HAVING count(*) > 1")
+DISTINCT_MEMBERS_SQL = "SELECT DISTINCT Branch_ID, BranchName FROM carsales_bronze"
+AGG_SUM_SQL = ("SELECT Year, BranchName, CAST(sum(Units_Sold) AS BIGINT) AS Total_Units "
+               "FROM carsales_bronze GROUP BY Year, BranchName")
+SORT_MIXED_SQL = AGG_SUM_SQL + " ORDER BY Year ASC NULLS FIRST, Total_Units DESC NULLS LAST"
+AGG_COUNT_SQL = ("SELECT Branch_ID, Dealer_ID, Model_ID, Date_ID, count(*) AS count "
+                 "FROM carsales_bronze GROUP BY Branch_ID, Dealer_ID, Model_ID, Date_ID")
+AGG_MAX_KEY_SQL = "SELECT CAST(count(DISTINCT Branch_ID) AS BIGINT) AS max_key FROM carsales_bronze"
+STRING_SPLIT_SQL = "SELECT Model_ID, string_split(Model_ID, '-') AS parts FROM carsales_bronze"
+ARRAY_FIRST_TOKEN_SQL = ("SELECT Model_ID, split_part(Model_ID, '-', 1) AS model_category "
+                         "FROM carsales_bronze")
+CAST_COLUMN_SQL = ("SELECT Units_Sold, CAST(Units_Sold AS VARCHAR) AS Units_Sold_text "
+                   "FROM carsales_bronze")
+RATIO_SQL = ("SELECT Revenue, Units_Sold, CAST(Revenue AS DOUBLE) / NULLIF(Units_Sold, 0) "
+             "AS RevPerUnit FROM carsales_bronze")
+DERIVE_COLUMNS_SQL = ("SELECT *, split_part(Model_ID, '-', 1) AS model_category, "
+                      "CAST(Revenue AS DOUBLE) / NULLIF(Units_Sold, 0) AS RevPerUnit "
+                      "FROM carsales_bronze")
+DEDUPE_BY_KEY_SQL = (f"SELECT {BRONZE_COLUMNS_SQL} FROM ({CURRENT_SALES_SQL}) c")
+SILVER_SALES_SQL = SILVER_SQL
+SINK_APPEND_SQL = SILVER_SQL
+INCREMENTAL_LOAD_SQL = SILVER_SQL
+
+# Every silver row with the keys of dimensions loaded batch by batch.
+FACT_SALES_SQL = f"""
+SELECT s.Revenue, s.Units_Sold, s.RevPerUnit, b.dim_branch_key, d.dim_dealer_key,
+       m.dim_model_key, t.dim_date_key
+FROM ({SILVER_SQL}) s
+LEFT JOIN ({member_keys_sql("Branch_ID", "dim_branch_key")}) b ON s.Branch_ID = b.Branch_ID
+LEFT JOIN ({member_keys_sql("Dealer_ID", "dim_dealer_key")}) d ON s.Dealer_ID = d.Dealer_ID
+LEFT JOIN ({member_keys_sql("Model_ID", "dim_model_key")}) m ON s.Model_ID = m.Model_ID
+LEFT JOIN ({member_keys_sql("Date_ID", "dim_date_key")}) t ON s.Date_ID = t.Date_ID
+"""
+AUDIT_REPEATED_KEY_SQL = (f"SELECT dim_branch_key, count(*) AS count FROM ({FACT_SALES_SQL}) f "
+                          "GROUP BY dim_branch_key HAVING count(*) > 1")
+AUDIT_DUPLICATE_ROWS_SQL = f"""
+SELECT dim_branch_key, dim_dealer_key, dim_model_key, dim_date_key, Revenue, Units_Sold,
+       RevPerUnit, count FROM (
+  SELECT *, count(*) OVER (PARTITION BY dim_branch_key, dim_dealer_key, dim_model_key,
+                                        dim_date_key) AS count FROM ({FACT_SALES_SQL}) f) x
+WHERE count > 1
+"""
+JOIN_INNER_USING_SQL = AUDIT_DUPLICATE_ROWS_SQL
+
+# Two loads (the early batches, then the later ones) give the batch-by-batch tables.
+CREATE_OR_MERGE_SQL = _gold.DIM_BRANCH_SQL
+DIM_INCREMENTAL_SQL = _gold.DIM_BRANCH_SQL
+UNION_MEMBERS_SQL = _gold.DIM_BRANCH_SQL
+SINK_OVERWRITE_TABLE_SQL = _gold.DIM_BRANCH_SQL
+MERGE_UPSERT_COMPOSITE_SQL = _gold.FACT_SALES_UPSERT_SQL
+FACT_INCREMENTAL_SQL = _gold.FACT_SALES_UPSERT_SQL

@@ -7,8 +7,13 @@ import pytest
 from oracle import assert_same_rows, duck
 from starsmith.plans import steps
 
+def _own_step(name):
+    fn = getattr(steps, name, None)
+    return callable(fn) and getattr(fn, "__module__", "") == steps.__name__
+
+
 WITH_SQL = sorted(name[:-4].lower() for name in dir(steps)
-                  if name.endswith("_SQL") and callable(getattr(steps, name[:-4].lower(), None)))
+                  if name.endswith("_SQL") and _own_step(name[:-4].lower()))
 FUNCTIONS = {"merge_upsert": "merge_upsert_single"}
 
 

@@ -63,13 +63,17 @@ def approx_top_dealers(spark: SparkSession, root: str) -> DataFrame:
 
 def rev_per_unit_outliers(spark: SparkSession, root: str, k: float = 5.0) -> DataFrame:
     """Current sales whose revenue per unit lies more than ``k`` MADs from the category median."""
+    # Both median passes and the final filter read these values: a reliable
+    # checkpoint computes the current sales once instead of once per job.
     vals = (current_sales(read_bronze(spark, root)).where(F.col("RevPerUnit").isNotNull())
             .select("Branch_ID", "Dealer_ID", "Model_ID", "Date_ID", "model_category",
-                    "RevPerUnit"))
+                    "RevPerUnit")
+            .checkpoint(eager=True))
     medians = group_medians(vals, "model_category", "RevPerUnit").withColumnRenamed(
         "model_category", "__c")
     with_med = vals.join(medians, vals["model_category"].eqNullSafe(medians["__c"])).drop("__c")
-    dev = with_med.withColumn("__dev", F.abs(F.col("RevPerUnit") - F.col("median")))
+    dev = (with_med.withColumn("__dev", F.abs(F.col("RevPerUnit") - F.col("median")))
+           .checkpoint(eager=True))
     mads = group_medians(dev, "model_category", "__dev", out="mad").withColumnRenamed(
         "model_category", "__c")
     scored = dev.join(mads, dev["model_category"].eqNullSafe(mads["__c"])).drop("__c")

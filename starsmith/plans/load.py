@@ -157,6 +157,19 @@ class Warehouse:
         df = self.facts.read(FACT_TABLE, partitions)
         return None if df is None else df.select(*FACT_COLUMNS)
 
+    def compact_fact(self) -> int | None:
+        """Rewrite every current fact partition into one new version; return its number.
+
+        After many loads each partition's newest copy sits in a different
+        version folder, so readers list many folders.  Compaction gathers them
+        into one committed version (same rows); later loads again write only
+        the partitions they touch.  None when there is no fact yet.
+        """
+        current = self.fact()
+        if current is None:
+            return None
+        return self.facts.write(FACT_TABLE, current.withColumn(FACT_PART, fact_partition()))
+
     # -- marks -----------------------------------------------------------------
     def marks(self) -> DataFrame | None:
         return self.state.read(MARKS_TABLE)

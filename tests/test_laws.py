@@ -31,3 +31,17 @@ def test_initial_load_equals_batch_by_batch_by_business_ids(spark, odd):
         rows = sorted(spark_rows(at_once.dimension(spec).select(spec.business_key, spec.key)),
                       key=lambda r: r[0].encode("utf-8"))
         assert [k for _, k in rows] == list(range(1, len(rows) + 1))
+
+
+def test_compaction_keeps_the_fact(spark, odd):
+    bronze = read_bronze(spark, odd).where(F.col("batch_id") <= 3)
+    wh = Warehouse(spark, scratch_path(spark, "law-compact"))
+    load_pending(wh, bronze, one_at_a_time=True)
+    before = sorted(spark_rows(wh.fact()), key=str)
+    version = wh.compact_fact()
+    assert sorted(spark_rows(wh.fact()), key=str) == before
+    folders = wh.facts._current_folders("factsales")
+    assert all(f"/v{version:08d}-" in path for path in folders.values())
+    # A later load still merges on top of the compacted version.
+    load_batches(wh, read_bronze(spark, odd), [4])
+    assert wh.fact().count() >= len(before)

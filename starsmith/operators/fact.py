@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.operators.dimension import DimensionSpec
-from starsmith.schemas import FACT_COLUMNS, FACT_KEYS
+from starsmith.schemas import FACT_COLUMNS
 
 
 def attach_keys(sales: DataFrame, dims: Sequence[tuple[DimensionSpec, DataFrame]]) -> DataFrame:
@@ -31,7 +31,3 @@ def attach_keys(sales: DataFrame, dims: Sequence[tuple[DimensionSpec, DataFrame]
 def fact_rows(sales: DataFrame, dims: Sequence[tuple[DimensionSpec, DataFrame]]) -> DataFrame:
     """Fact rows for ``sales`` (silver rows): three measures and four keys."""
     return attach_keys(sales, dims).select(*FACT_COLUMNS)
-
-
-def fact_keys() -> list[str]:
-    return list(FACT_KEYS)

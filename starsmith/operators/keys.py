@@ -40,19 +40,24 @@ def max_key(df: DataFrame, key: str) -> int:
 def consecutive_keys(df: DataFrame, order: Sequence[str | Column], key: str,
                      start: int | Column,
                      count: int | None = None, single_task_limit: int = SINGLE_TASK_LIMIT,
-                     rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+                     rows_per_partition: int = ROWS_PER_PARTITION,
+                     count_bound: int | None = None) -> DataFrame:
     """Add ``key`` = ``start`` + 1-based position of each row in ``order``.
 
     ``order`` must be a total order over the rows (ties would make the keys
     depend on the physical layout).  ``count`` is the row count if the caller
-    already knows it.
+    already knows it; ``count_bound`` an upper bound on it, which is enough to
+    choose the one-task path without counting.
     """
     order_cols = _as_cols(order)
     base = start if isinstance(start, Column) else F.lit(start).cast(T.LongType())
-    n = df.count() if count is None else count
+    if count is None and count_bound is not None and count_bound <= single_task_limit:
+        n = None
+    else:
+        n = df.count() if count is None else count
     if n == 0:
         return df.withColumn(key, F.lit(None).cast(T.LongType())).limit(0)
-    if n <= single_task_limit:
+    if n is None or n <= single_task_limit:
         w = Window.orderBy(*order_cols)
         return df.withColumn(key, (base + F.row_number().over(w)).cast(T.LongType()))
 

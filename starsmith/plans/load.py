@@ -27,7 +27,7 @@ from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -237,7 +237,7 @@ def _fact_source_check(facts: DataFrame, current: DataFrame | None) -> tuple[int
 
 
 def write_silver_batches(wh: Warehouse, rows: DataFrame, batch_ids: Sequence[int],
-                         merge: bool = False) -> None:
+                         merge: bool = False) -> tuple[int, object]:
     """Write the silver partitions of ``batch_ids`` from bronze ``rows``.
 
     With ``merge`` the rows are combined with what those partitions already
@@ -245,13 +245,20 @@ def write_silver_batches(wh: Warehouse, rows: DataFrame, batch_ids: Sequence[int
     latest version per grain over both wins, so writing the same rows twice
     changes nothing.  The merged rows are checkpointed before the partitions
     are replaced, because the job would otherwise read the files it replaces.
+    Returns the number of silver rows written and their greatest
+    ``updated_at``, observed while writing (no extra job).
     """
     landed = rows.where(F.col("batch_id").isin(list(batch_ids))).select(*BRONZE_COLUMNS)
     if merge and wh.has_silver():
         landed = landed.unionByName(wh.silver(batch_ids).select(*BRONZE_COLUMNS))
-        wh.write_silver(silver_rows(landed).checkpoint(eager=True))
+        out = silver_rows(landed).checkpoint(eager=True)
     else:
-        wh.write_silver(silver_rows(landed))
+        out = silver_rows(landed)
+    observed = Observation()
+    wh.write_silver(out.observe(observed, F.count(F.lit(1)).alias("n"),
+                                F.max("updated_at").alias("mark")))
+    stats = observed.get
+    return int(stats["n"]), stats["mark"]
 
 
 def load_batches(wh: Warehouse, bronze: DataFrame, batch_ids: Sequence[int],
@@ -268,14 +275,20 @@ def load_batches(wh: Warehouse, bronze: DataFrame, batch_ids: Sequence[int],
     batch_ids = sorted(int(b) for b in batch_ids)
 
     # 1. silver: one row per batch and grain, replacing the batches' partitions
-    write_silver_batches(wh, bronze, batch_ids)
+    stats = write_silver_batches(wh, bronze, batch_ids)
     hook("silver", batch_ids)
-    return load_gold(wh, batch_ids, hook, as_one_batch)
+    return load_gold(wh, batch_ids, hook, as_one_batch, silver_stats=stats)
 
 
 def load_gold(wh: Warehouse, batch_ids: Sequence[int], hook: WriteHook | None = None,
-              as_one_batch: bool = False) -> BatchReport | None:
-    """Load the dimensions, the fact and the mark from the silver rows of ``batch_ids``."""
+              as_one_batch: bool = False,
+              silver_stats: tuple[int, object] | None = None) -> BatchReport | None:
+    """Load the dimensions, the fact and the mark from the silver rows of ``batch_ids``.
+
+    ``silver_stats`` (rows, greatest ``updated_at``) as observed when silver
+    was written spares a counting job: new members are then counted while the
+    dimensions are written, their number bounded by the silver rows.
+    """
     hook = hook or (lambda table, batches: None)
     batch_ids = sorted(int(b) for b in batch_ids)
     silver = wh.silver(batch_ids)
@@ -292,16 +305,27 @@ def load_gold(wh: Warehouse, batch_ids: Sequence[int], hook: WriteHook | None =
         # keeping for the load (a cache; lost blocks are recomputed from silver).
         incoming[spec.name] = found if single else found.persist()
         fresh[spec.name] = new_members(currents[spec.name], found, spec)
-    counts, batch_mark = _count_many({"silver": silver, **fresh}, mark_of="silver")
-    n_silver = counts["silver"]
+    observations = {}
+    if silver_stats is None:
+        counts, batch_mark = _count_many({"silver": silver, **fresh}, mark_of="silver")
+        n_silver = counts["silver"]
+    else:
+        n_silver, batch_mark = silver_stats
+        counts = {"silver": n_silver}
+        observations = {spec.name: Observation() for spec in DIMENSIONS}
     if n_silver == 0:
         return None
 
     # The four dimensions are independent: their writes run as concurrent jobs.
     def write_dimension(spec: DimensionSpec) -> str:
+        observed = observations.get(spec.name)
         table = upsert_dimension(currents[spec.name], incoming[spec.name], spec,
-                                 new_count=counts[spec.name])
+                                 new_count=counts.get(spec.name),
+                                 count_bound=n_silver if observed is not None else None,
+                                 observation=observed)
         wh.gold.write(spec.name, table)
+        if observed is not None:
+            counts[spec.name] = int(observed.get["n"])
         return spec.name
 
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:

@@ -14,10 +14,10 @@ how many elements a key holds.  Keys of one element or none say little, so a
 set gives them only if more of its parts have such keys than the band has parts
 to spare: two alike sets then either both give them or meet in another part.
 
-Sets that meet in a key are linked to the least document with that key, and a
-parity bitmap drops pairs that differ too much.  Exact set comparison decides
-the rest.  Where a key's documents don't all end up in one component, its
-remaining pairs are compared too, so no link between components is lost.
+Sets that meet in a key are compared with the least document that has it: a
+parity bitmap drops pairs that differ too much, exact comparison decides the
+rest.  Where a key's documents don't all end up in one component, the pairs
+across components are compared too, so no link that joins components is lost.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from starsmith.llm.links import components
 from starsmith.llm.words import mix, shingle_sets, text_slices
+from starsmith.session import scratch_path
 
 BAND_RATIO = 1.3
 SUBSET_SEGMENTS = (2, 3, 4)
@@ -176,21 +177,26 @@ def _keys(width: int, plan: list[Band], buckets: int):
 
 
 def _meet(rows: pa.Table) -> pa.Table:
-    """Distinct pairs (a, b): b is the least document that shares some key with a."""
+    """Members (a) of each group of documents that share a key, with the group's least document (b).
+
+    Groups with the same documents are given once.
+    """
     keys = np.concatenate([np.frombuffer(x, np.uint32) for x in rows.column("keys").to_pylist()])
     ids = np.concatenate([np.frombuffer(x, np.int64) for x in rows.column("ids").to_pylist()])
     order = np.sort(keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64))
     keys, ids = order >> np.uint64(32), ids[(order & np.uint64(0xFFFFFFFF)).astype(np.int64)]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     size = np.diff([*first, len(keys)])
+    group = np.add.reduceat(mix(ids), first)
+    once = np.zeros(len(first), bool)
+    once[np.unique(group, return_index=True)[1]] = True
     low = np.repeat(np.minimum.reduceat(ids, first), size)
-    linked = low < ids
-    pairs = np.unique(np.stack([ids[linked], low[linked]], 1), axis=0)
-    return pa.table({"a": pa.array(pairs[:, 0], pa.int64()), "b": pa.array(pairs[:, 1], pa.int64())})
+    keep = np.repeat(once & (size > 1), size) & (low < ids)
+    return pa.table({"shared": np.repeat(group, size)[keep].view(np.int64), "a": ids[keep], "b": low[keep]})
 
 
 def _may_link(percent: int):
-    """Pairs whose parity bitmaps don't rule the similarity out, marked in ``close``."""
+    """Pairs whose parity bitmaps don't rule the similarity out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = [batch.column(c).to_numpy() for c in ("a_size", "b_size")]
@@ -200,7 +206,30 @@ def _may_link(percent: int):
                 x, y = sorted((np.frombuffer(v.as_buffer(), np.uint8) for v in (x, y)), key=len)
                 folded = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0) if len(y) > len(x) else y
                 close.append(int.from_bytes((x ^ folded).tobytes(), "little").bit_count() <= limit)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(close, pa.bool_())], ["a", "b", "close"])
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(close, pa.bool_()))
+    return run
+
+
+def _unlinked(percent: int):
+    """Pairs of a shared key whose documents lie in different classes and may yet be alike."""
+    def run(rows: pa.Table) -> pa.Table:
+        shared, ids, classes, sizes = (rows.column(c).to_numpy() for c in ("shared", "id", "class", "size"))
+        parity = [np.frombuffer(x, np.uint8) for x in rows.column("parity").to_pylist()]
+        order = np.lexsort((sizes, shared))
+        found = []
+        edges = np.flatnonzero(np.diff(shared[order], prepend=np.nan, append=np.nan))
+        for lo, hi in zip(edges[:-1], edges[1:], strict=True):
+            group = order[lo:hi]
+            bits = min(len(parity[i]) for i in group)
+            folded = np.stack([np.bitwise_xor.reduce(parity[i].reshape(-1, bits), axis=0) for i in group])
+            for k, i in enumerate(group):  # with those of up to the largest size that can be alike
+                end = k + 1 + np.searchsorted(sizes[group[k + 1:]], sizes[i] * 100 // percent, "right")
+                others = group[k + 1:end]
+                differ = np.bitwise_count(folded[k + 1:end] ^ folded[k]).sum(1, dtype=np.int64)
+                others = others[(differ * (100 + percent) <= (sizes[others] + sizes[i]) * (100 - percent)) & (classes[others] != classes[i])]
+                found += [(max(ids[i], ids[j]), min(ids[i], ids[j])) for j in others]
+        a, b = zip(*set(found), strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
     return run
 
 
@@ -228,10 +257,10 @@ def _sets(width: int):
     return run
 
 
-def _with(pairs: DataFrame, facts: DataFrame, names: dict[str, str]) -> DataFrame:
+def _with(pairs: DataFrame, facts: DataFrame, names: list[str]) -> DataFrame:
     """``facts`` (id, ...) joined to both ends of each pair, prefixed a_ and b_."""
     for end in ("a", "b"):
-        side = facts.select(F.col("id").alias(end), *(F.col(c).alias(f"{end}_{n}") for c, n in names.items()))
+        side = facts.select(F.col("id").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in names))
         pairs = pairs.join(side, end)
     return pairs
 
@@ -245,63 +274,48 @@ def similar_text_classes(docs: DataFrame, percent: int = 80, width: int = 5) ->
     links, for every row.
 
     NULL and empty texts have no n-grams and link with nothing; a text of fewer
-    than ``width`` words is one n-gram.  Rows with a NULL doc_id are left out;
-    rows that repeat a doc_id each keep a row, and share the least component.
+    than ``width`` words is one n-gram.  Rows with a NULL doc_id are left out.
+    Rows that repeat a doc_id each keep a row, and a link of one counts for all.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     profile = texts.mapInArrow(_profiles(width), "doc_id long, n_shingles long, digest long, digest2 long, parity binary").checkpoint()
-    copies = profile.where("n_shingles > 0").groupBy("n_shingles", "digest", "digest2").agg(F.min("doc_id").alias("first"))
-    first = profile.select("doc_id", "n_shingles", "digest", "digest2").join(copies, ["n_shingles", "digest", "digest2"]).select("doc_id", "first")
     total, largest = profile.agg(F.sum("n_shingles"), F.max("n_shingles")).first()
     plan = bands(largest or 0, percent)
     buckets = max(64, (total or 0) // KEYS_PER_BUCKET)
 
-    met = (texts.mapInArrow(_keys(width, plan, buckets), "bucket int, keys binary, ids binary")
-           .groupBy("bucket").applyInArrow(_meet, "a long, b long"))
-    facts = (first.join(profile, "doc_id").groupBy("doc_id", "first").agg(F.first("n_shingles").alias("n"), F.first("parity").alias("parity")))
-    ends = facts.select(F.col("doc_id").alias("id"), "first").where("id <> first").checkpoint()
-    for end in ("a", "b"):  # copies are stood for by the first
-        met = met.join(ends.select(F.col("id").alias(end), F.col("first").alias("to")), end, "left").withColumn(end, F.coalesce("to", end)).drop("to")
-    unlike = f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)"
-    facts = facts.where("doc_id = first").select(F.col("first").alias("id"), "n", "parity")
-
-    def screened(pairs: DataFrame) -> DataFrame:
-        return (_with(pairs, facts, {"n": "size", "parity": "parity"}).where(unlike)
-                .mapInArrow(_may_link(percent), "a long, b long, close boolean"))
-
-    met = met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
-    close = screened(met).where("close").select("a", "b").checkpoint()
-
-    def sets_of(pairs: DataFrame) -> DataFrame:
+    shared_at = scratch_path(docs.sparkSession, "shared-keys")
+    (texts.mapInArrow(_keys(width, plan, buckets), "bucket int, keys binary, ids binary")
+     .groupBy("bucket").applyInArrow(_meet, "shared long, a long, b long").write.parquet(shared_at))
+    shared = docs.sparkSession.read.parquet(shared_at)
+    facts = profile.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "parity")
+    met = shared.select("a", "b").distinct()
+    close = (_with(met, facts, ["size", "parity"])
+             .where(f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)")
+             .mapInArrow(_may_link(percent), "a long, b long").checkpoint())
+
+    def verified(pairs: DataFrame) -> DataFrame:
         needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        return texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_sets(width), "id long, set binary").checkpoint()
-
-    def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        return _with(pairs, sets, {"set": "set"}).mapInArrow(_alike(percent), "a long, b long")
+        sets = texts.join(needed, "doc_id", "left_semi").mapInArrow(_sets(width), "id long, set binary")
+        return _with(pairs, sets.checkpoint(), ["set"]).mapInArrow(_alike(percent), "a long, b long")
 
-    # Most copies link with the least document they meet; the other pairs are
-    # compared only where that leaves their ends apart.
-    sets = sets_of(close)
-    links = verified(close.groupBy("a").agg(F.min("b").alias("b")), sets).checkpoint()
-
-    def apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-        for end in ("a", "b"):
-            side = classes.select(F.col("id").alias(end), F.col("component").alias(f"{end}_class"))
-            pairs = pairs.join(side, end, "left").withColumn(f"{end}_class", F.coalesce(f"{end}_class", end))
-        return pairs.where("a_class <> b_class").select("a", "b")
-
-    links = links.union(verified(apart(close, components(links)), sets)).checkpoint()
+    first = profile.where("n_shingles > 0").groupBy("n_shingles", "digest", "digest2").agg(F.min("doc_id").alias("b"))
+    copies = profile.join(first, ["n_shingles", "digest", "digest2"]).select(F.col("doc_id").alias("a"), "b").where("a > b")
+    links = copies.union(verified(close)).checkpoint()
     classes = components(links).checkpoint()
-    # A key's least document may be unlike two documents that are alike.
-    missed = apart(met, classes)
-    around = met.union(met.select("b", "a")).union(met.select("b", "b")).toDF("other", "hub")
-    beside = missed.union(missed.select("b", "a")).toDF("a", "hub").join(around, "hub").select("a", F.col("other").alias("b"))
-    beside = beside.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    beside = apart(beside.join(met, ["a", "b"], "left_anti"), classes)
-    beside = screened(beside).where("close").select("a", "b").checkpoint()
-    if not beside.isEmpty():
-        links = links.union(verified(beside, sets_of(beside))).checkpoint()
-        classes = components(links)
-    whole = first.join(classes.withColumnRenamed("id", "first"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("component_id"))
-    whole = whole.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    return profile.select("doc_id", "n_shingles").join(whole, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+    # A key's least document may be unlike two others that are alike.
+    def classed(rows: DataFrame, end: str) -> DataFrame:
+        side = classes.select(F.col("id").alias(end), F.col("component").alias(f"{end}_class"))
+        return rows.join(side, end, "left").withColumn(f"{end}_class", F.coalesce(f"{end}_class", end))
+
+    apart = classed(classed(met, "a"), "b").where("a_class <> b_class").select("a", "b")
+    split = shared.join(apart, ["a", "b"], "left_semi").select("shared").distinct()
+    members = shared.join(split, "shared", "left_semi")
+    members = members.select("shared", F.col("a").alias("id")).union(members.groupBy("shared").agg(F.min("b")))
+    members = (classed(members, "id").withColumnRenamed("id_class", "class").join(facts, "id")
+               .withColumn("bucket", F.pmod("shared", F.lit(buckets))))
+    missed = members.groupBy("bucket").applyInArrow(_unlinked(percent), "a long, b long").distinct().join(close, ["a", "b"], "left_anti").checkpoint()
+    if not missed.isEmpty():
+        classes = components(links.union(verified(missed)))
+    classes = classes.select(F.col("id").alias("doc_id"), F.col("component").alias("component_id"))
+    return profile.select("doc_id", "n_shingles").join(classes, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))

@@ -3,14 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsmith.llm.ngram_join import similar_text_classes
+from starsmith.llm.quality import quality_scores
+from starsmith.llm.url_rules import judge_urls
+
+# Host and path, and what a fitting URL gets; the longest fitting rule wins.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+GOOD_QUALITY = 0.7
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _remainder(divisor: int):
+    """The fold of a document: the checksum of its id, so it stays in its fold as data is added."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents linked by 80 % of their five-word runs in common."""
     return similar_text_classes(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page judged by the house rules for hosts and paths."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; one fold of the labels is held out for measuring accuracy."""
+    held_out = _remainder(4) == 2
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return quality_scores(_table(spark, folder, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))

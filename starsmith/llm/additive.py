@@ -39,6 +39,15 @@ class AdditiveModel:
         return 1 / (1 + np.exp(-total))
 
 
+def _edges(values: np.ndarray) -> np.ndarray:
+    """BINS - 1 edges at most: between all values if they are few, else half by rows and half by distinct values."""
+    distinct = np.unique(values)
+    if len(distinct) <= BINS:
+        return (distinct[1:] + distinct[:-1]) / 2
+    steps = np.linspace(0, 1, BINS // 2 + 1)[1:-1]
+    return np.unique(np.concatenate([np.quantile(values, steps), np.quantile(distinct, steps)]))
+
+
 def _tree(grad: np.ndarray, hess: np.ndarray, depth: int, ridge: float = 1.0) -> np.ndarray:
     """Leaf values per bin of the tree that best fits the binned gradients, greedily split."""
     value = np.full(len(grad), grad.sum() / (hess.sum() + ridge))
@@ -57,7 +66,7 @@ def fit_additive(x: np.ndarray, y: np.ndarray, rounds: int = 150, rate: float =
     columns = x.shape[1]
     if not len(x):
         x, y = np.zeros((1, columns)), np.full(1, 0.5)
-    edges = [np.unique(np.quantile(x[:, j], np.linspace(0, 1, BINS + 1)[1:-1])) for j in range(columns)]
+    edges = [_edges(x[:, j]) for j in range(columns)]
     share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
     model = AdditiveModel(edges, float(np.log(share / (1 - share))), [np.zeros(BINS) for _ in edges], [])
     at = model.bins(x)

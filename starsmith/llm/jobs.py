@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starsmith.llm.ngram_join import similar_text_classes
 from starsmith.llm.quality import quality_scores
+from starsmith.llm.toxicity import toxicity_scores
 from starsmith.llm.url_rules import judge_urls
 
 # Host and path, and what a fitting URL gets; the longest fitting rule wins.
@@ -40,3 +41,11 @@ def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
     return quality_scores(_table(spark, folder, "documents"), labels).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; one fold of the labels is held out for measuring accuracy."""
+    held_out = _remainder(5) == 0
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity_scores(_table(spark, folder, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starsmith.llm.ngram_join import similar_text_classes
 from starsmith.llm.quality import quality_scores
+from starsmith.llm.suffix_tree import score_texts
 from starsmith.llm.toxicity import toxicity_scores
 from starsmith.llm.url_rules import judge_urls
 
@@ -49,3 +50,10 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
     return toxicity_scores(_table(spark, folder, "documents"), labels).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; one fold is held out from training."""
+    held_out = _remainder(7) == 2
+    scored = score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.llm.ngram_join import similar_text_classes
+from starsmith.llm.packing import pack_documents
 from starsmith.llm.quality import quality_scores
+from starsmith.llm.sections import section_tokens
 from starsmith.llm.suffix_tree import score_texts
 from starsmith.llm.toxicity import toxicity_scores
 from starsmith.llm.url_rules import judge_urls
@@ -14,12 +18,18 @@ from starsmith.llm.url_rules import judge_urls
 # Host and path, and what a fitting URL gets; the longest fitting rule wins.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 GOOD_QUALITY = 0.7
+DOCUMENT_END = 1  # the id after each document's tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file() -> str:
+    """The byte-level BPE that texts are encoded with, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def _remainder(divisor: int):
     """The fold of a document: the checksum of its id, so it stays in its fold as data is added."""
     return F.crc32(F.col("doc_id").cast("string")) % divisor
@@ -57,3 +67,14 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _remainder(7) == 2
     scored = score_texts(_table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences; the ids of each piece as a checksum."""
+    pieces = pack_documents(_table(spark, folder, "documents"), tokenizer_file(), DOCUMENT_END)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")
+
+
+def tokens_by_section(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every document."""
+    return section_tokens(_table(spark, folder, "documents"), tokenizer_file())

@@ -7,6 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsmith.llm.decontaminate import benchmark_passages
+from starsmith.llm.licences import licence_notices
+from starsmith.llm.near_vectors import near_vector_classes
 from starsmith.llm.ngram_join import similar_text_classes
 from starsmith.llm.packing import pack_documents
 from starsmith.llm.quality import quality_scores
@@ -78,3 +81,18 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def tokens_by_section(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every line of every document."""
     return section_tokens(_table(spark, folder, "documents"), tokenizer_file())
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or with few edits."""
+    return benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of near-duplicate embeddings within their label."""
+    return near_vector_classes(_table(spark, folder, "embeddings"))
+
+
+def licences_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licence_notices(_table(spark, folder, "documents"))

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.llm.links import components
+from starsmith.llm.packed import deal, gather, groups
 from starsmith.llm.words import mix, shingle_sets, text_slices
 from starsmith.session import scratch_path
 
@@ -39,6 +40,7 @@ BAND_RATIO = 1.3
 SUBSET_SEGMENTS = (2, 3, 4)
 SPARE_PARTS = 0.15
 KEYS_PER_BUCKET = 1_000_000
+MARKS = 1 << 25
 
 
 @dataclass(frozen=True)
@@ -145,15 +147,8 @@ def _keys(width: int, plan: list[Band], buckets: int):
 
         def flush() -> pa.RecordBatch:
             keys, ids = (np.concatenate(x) for x in zip(*held, strict=True))
-            bucket = ((keys & np.uint64(0xFFFFFFFF)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            high, ids = (keys[order] >> np.uint64(32)).astype(np.uint32), ids[order]
-            found, first = np.unique(bucket[order], return_index=True)
-            ends = [*first[1:], len(order)]
             held.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.int32()), pa.array([high[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary()),
-                 pa.array([ids[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary())], ["bucket", "keys", "ids"])
+            return deal(keys, buckets, {"keys": (keys >> np.uint64(32)).astype(np.uint32), "ids": ids})
 
         for batch in batches:
             for rows in text_slices(batch, "text", 4 << 20):
@@ -181,18 +176,16 @@ def _meet(rows: pa.Table) -> pa.Table:
 
     Groups with the same documents are given once.
     """
-    keys = np.concatenate([np.frombuffer(x, np.uint32) for x in rows.column("keys").to_pylist()])
-    ids = np.concatenate([np.frombuffer(x, np.int64) for x in rows.column("ids").to_pylist()])
+    keys, ids = gather(rows, "keys", np.uint32), gather(rows, "ids", np.int64)
     order = np.sort(keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64))
     keys, ids = order >> np.uint64(32), ids[(order & np.uint64(0xFFFFFFFF)).astype(np.int64)]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    size = np.diff([*first, len(keys)])
+    first, size = groups(keys)
     group = np.add.reduceat(mix(ids), first)
     once = np.zeros(len(first), bool)
     once[np.unique(group, return_index=True)[1]] = True
     low = np.repeat(np.minimum.reduceat(ids, first), size)
     keep = np.repeat(once & (size > 1), size) & (low < ids)
-    return pa.table({"shared": np.repeat(group, size)[keep].view(np.int64), "a": ids[keep], "b": low[keep]})
+    return pa.table({"shared": np.repeat(group, size)[keep].view(np.int64), "a": ids[keep], "b": low[keep], "members": np.repeat(size, size)[keep]})
 
 
 def _may_link(percent: int):
@@ -248,9 +241,24 @@ def _alike(percent: int):
     return run
 
 
-def _sets(width: int):
+def _marks(ids: DataFrame) -> np.ndarray:
+    """``MARKS`` flags, set for the last bits of the given ids: 4 MB that rule out most other ids."""
+    low = F.col("id").bitwiseAND(MARKS - 1)
+    words = (ids.select(F.shiftright(low, 6).alias("word"), F.expr("shiftleft(1L, cast(id & 63 as int))").alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    flags = np.zeros(MARKS // 64, np.int64)
+    flags[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return np.unpackbits(flags.view(np.uint8), bitorder="little").view(bool)
+
+
+def _sets(width: int, marks: np.ndarray):
+    """The n-gram sets of the documents whose ids are marked."""
+    packed = np.packbits(marks)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.unpackbits(packed).view(bool)
         for batch in batches:
+            batch = batch.filter(pa.array(marks[batch.column("doc_id").to_numpy() & (MARKS - 1)]))
             for rows in text_slices(batch, "text"):
                 found = pa.array([s.tobytes() for s in shingle_sets(rows.column("text"), width)], pa.binary())
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), found], ["id", "set"])
@@ -285,7 +293,7 @@ def similar_text_classes(docs: DataFrame, percent: int = 80, width: int = 5) ->
 
     shared_at = scratch_path(docs.sparkSession, "shared-keys")
     (texts.mapInArrow(_keys(width, plan, buckets), "bucket int, keys binary, ids binary")
-     .groupBy("bucket").applyInArrow(_meet, "shared long, a long, b long").write.parquet(shared_at))
+     .groupBy("bucket").applyInArrow(_meet, "shared long, a long, b long, members long").write.parquet(shared_at))
     shared = docs.sparkSession.read.parquet(shared_at)
     facts = profile.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "parity")
     met = shared.select("a", "b").distinct()
@@ -294,8 +302,8 @@ def similar_text_classes(docs: DataFrame, percent: int = 80, width: int = 5) ->
              .mapInArrow(_may_link(percent), "a long, b long").checkpoint())
 
     def verified(pairs: DataFrame) -> DataFrame:
-        needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        sets = texts.join(needed, "doc_id", "left_semi").mapInArrow(_sets(width), "id long, set binary")
+        needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        sets = texts.mapInArrow(_sets(width, _marks(needed)), "id long, set binary").join(needed, "id", "left_semi")
         return _with(pairs, sets.checkpoint(), ["set"]).mapInArrow(_alike(percent), "a long, b long")
 
     first = profile.where("n_shingles > 0").groupBy("n_shingles", "digest", "digest2").agg(F.min("doc_id").alias("b"))
@@ -309,6 +317,7 @@ def similar_text_classes(docs: DataFrame, percent: int = 80, width: int = 5) ->
         return rows.join(side, end, "left").withColumn(f"{end}_class", F.coalesce(f"{end}_class", end))
 
     apart = classed(classed(met, "a"), "b").where("a_class <> b_class").select("a", "b")
+    shared = shared.where("members > 2")  # else both are compared already
     split = shared.join(apart, ["a", "b"], "left_semi").select("shared").distinct()
     members = shared.join(split, "shared", "left_semi")
     members = members.select("shared", F.col("a").alias("id")).union(members.groupBy("shared").agg(F.min("b")))

@@ -93,7 +93,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *(pa.array([seen[t][k] for t in terms], pa.int64()) for k in (0, 1))], ["term", "clean", "toxic"])
 
 
-def learn_terms(sample: DataFrame, support: int = 5, ratio: float = 30.0) -> list[str]:
+def learn_terms(sample: DataFrame, support: int = 3, ratio: float = 30.0) -> list[str]:
     """Words and stems that mark toxic documents of ``sample`` (text, label).
 
     A term occurs in ``support`` toxic documents or more, and its share of them

@@ -151,7 +151,7 @@ def _keys(width: int, plan: list[Band], buckets: int):
             return deal(keys, buckets, {"keys": (keys >> np.uint64(32)).astype(np.uint32), "ids": ids})
 
         for batch in batches:
-            for rows in text_slices(batch, "text", 4 << 20):
+            for rows in text_slices(batch, "text"):
                 by_band: dict[int, list[tuple[int, np.ndarray]]] = {}
                 for doc_id, found in zip(rows.column("doc_id").to_pylist(), shingle_sets(rows.column("text"), width), strict=True):
                     if len(found) and (digest := _digest(found)) not in seen:
@@ -163,7 +163,7 @@ def _keys(width: int, plan: list[Band], buckets: int):
                     keys, of = band_keys(plan[k], [s for _, s in members])
                     held.append((keys, np.array([i for i, _ in members], np.int64)[of]))
                     waiting += len(keys)
-                if waiting > 3_000_000:
+                if waiting > 1_500_000:
                     yield flush()
                     waiting = 0
         if held:

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsmith.llm.tokens import encoder
+from starsmith.llm.words import text_slices
 
 LENGTH = 2048
 LEAST_PIECE = 256
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 16 << 20
 
 
 def fill_windows(sizes: list[tuple[str, int]], share: dict[str, float], credit: dict[str, float], length: int) -> list[tuple[int, int, int, int, int]]:
@@ -89,11 +90,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = L
     def pack(rows: pa.Table) -> pa.Table:
         planned = pc.is_valid(rows.column("share"))
         plan, rows = rows.filter(planned), rows.filter(pc.invert(planned)).sort_by("doc_id")
-        ids, first = [], 0
-        while first < len(rows):
-            ids += encoder(tokenizer).encode(rows.column("text").slice(first, 2000).to_pylist())
-            first += 2000
-        ids = [np.append(x, np.uint32(end_id)).astype("<u4") for x in ids]
+        ids = [np.append(x, np.uint32(end_id)).astype("<u4") for batch in rows.to_batches() for part in text_slices(batch, "text")
+               for x in encoder(tokenizer).encode(part.column("text").to_pylist())]
         sources = rows.column("source").to_pylist()
         share = dict(zip(plan.column("source").to_pylist(), plan.column("share").to_pylist(), strict=True))
         per_token = pc.sum(pc.binary_length(rows.column("text"))).as_py() / max(1, sum(map(len, ids)))

@@ -16,7 +16,7 @@ from itertools import islice
 import numpy as np
 
 _CHUNK = re.compile(r" (?=\S)")
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 JOINED = 2_000
 
 

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from starsmith.llm.additive import AdditiveModel, fit_additive
 from starsmith.llm.lexicon import Lexicon
+from starsmith.llm.words import text_slices
 
 SAMPLE_ROWS = 6_000  # of each label
 WINDOW = 10  # words to each side of a term that show whether it is quoted
 PIECE = 1 << 20
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 _QUOTES = "\"“”„«»"
 _EDGES = ".,;:!?()[]{}<>'*#%&$-_~|/\\" + _QUOTES
 MEASURES = ("plain", "misspelt", "quoted", "densest")
@@ -123,9 +124,7 @@ def _measured(rows: DataFrame, terms: list[str], score: AdditiveModel | None = N
     """(doc_id, label) with the measures, or with a score in place of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matches = _Matches(Lexicon(terms))
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in text_slices(whole, "text")):
             found = np.array([context_measures(t, matches) for t in batch.column("text").to_pylist()], float)
             columns = {"doc_id": batch.column("doc_id")}
             columns |= {"score": pa.array(score.score(found))} if score else {"label": batch.column("label")} | {m: pa.array(found[:, j]) for j, m in enumerate(MEASURES)}

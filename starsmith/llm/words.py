@@ -130,7 +130,7 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield runs[:0]
 
 
-def text_slices(batch: pa.RecordBatch, text: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, text: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about ``limit`` text bytes, one row at least."""
     size = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False))
     lo = 0

@@ -151,20 +151,42 @@ def restart_after_stop(spark: SparkSession, root: str, stop_table: str = "dim_de
     return fact if fact is not None else _empty_fact(spark)
 
 
+def backfill_missed_batches(spark: SparkSession, root: str, first: int = 13, last: int = 24) -> DataFrame:
+    """Load all batches but ``first`` to ``last``, then those; return the fact with names.
+
+    Later figures and names stay, whatever the order of loading; ids that only
+    the missed batches carry are keyed last.
+    """
+    bronze = read_bronze(spark, root)
+    wh = new_warehouse(spark)
+    batches = batch_ids_of(bronze)
+    missed = [b for b in batches if first <= b <= last]
+    for group in ([b for b in batches if b not in missed], missed):
+        if group:
+            load_batches(wh, bronze, group)
+    fact = wh.fact()
+    if fact is None:
+        fact = _empty_fact(spark)
+        return fact.select(*(F.lit(None).cast("string").alias(c) for c in ("BranchName", "DealerName")), *fact.columns)
+    named = (fact.join(wh.dimension(DIM_BRANCH).select("dim_branch_key", "BranchName"), "dim_branch_key", "left")
+             .join(wh.dimension(DIM_DEALER).select("dim_dealer_key", "DealerName"), "dim_dealer_key", "left"))
+    return named.select("BranchName", "DealerName", "Revenue", "Units_Sold", "RevPerUnit",
+                        "dim_branch_key", "dim_dealer_key", "dim_model_key", "dim_date_key")
+
+
 def dim_branch_from_legacy(spark: SparkSession, root: str, from_batch: int = 13) -> DataFrame:
     """Continue a branch dimension left by an older loader with later batches.
 
     Legacy rows keep their keys (gaps included) and column order; ids that
     reappear take their latest name, and every row holding such an id is
     updated; new ids are keyed after the legacy maximum.  Legacy ids keyed
-    more than once are reported in the log.
+    more than once are written to a table of their own, which the log names.
     """
     legacy = read_table(spark, root, "legacy_dim_branch")
     repeated = repeated_keys(legacy.where(F.col("Branch_ID").isNotNull()), ["Branch_ID"])
-    sample = repeated.limit(20).collect()
-    if sample:
-        log.warning("legacy dim_branch keys these ids more than once: %s",
-                    [(r["Branch_ID"], r["count"]) for r in sample])
+    report = scratch_path(spark, "legacy-branches-keyed-more-than-once")
+    repeated.write.parquet(report)
+    log.warning("legacy dim_branch ids keyed more than once, with their counts: %s", report)
     later = read_bronze(spark, root).where(F.col("batch_id") >= from_batch)
     table = upsert_dimension(legacy, members(later, DIM_BRANCH), DIM_BRANCH)
     return table.select(*legacy.columns)

@@ -171,6 +171,13 @@ class Warehouse:
         return self.facts.write(FACT_TABLE, current.withColumn(FACT_PART, fact_partition()))
 
     # -- marks -----------------------------------------------------------------
+    def loaded_after(self, batch_id: int) -> list[int]:
+        """The batches later than ``batch_id`` that are loaded already."""
+        last, _ = self.saved_mark()
+        if last is None or last <= batch_id:
+            return []
+        return [r[0] for r in self.marks().where(F.col("batch_id") > batch_id).select("batch_id").distinct().collect()]
+
     def marks(self) -> DataFrame | None:
         return self.state.read(MARKS_TABLE)
 
@@ -189,10 +196,13 @@ class Warehouse:
         _, previous = self.saved_mark()
         mark = batch_mark if previous is None or (batch_mark is not None and batch_mark > previous) \
             else previous
+        old = self.marks()
+        known = set() if old is None else {r[0] for r in old.select("batch_id").collect()}
         now = datetime.now(timezone.utc)
-        rows = [(int(b), mark, now) for b in batch_ids]
+        rows = [(int(b), mark, now) for b in batch_ids if b not in known]
+        if not rows:
+            return mark
         new = self.spark.createDataFrame(rows, MARKS_SCHEMA)
-        old = self.marks()
         table = new if old is None else old.select(*MARKS_SCHEMA.fieldNames()).unionByName(new)
         self.state.write(MARKS_TABLE, table.coalesce(1))
         last, _ = self.saved_mark()
@@ -291,10 +301,13 @@ def load_gold(wh: Warehouse, batch_ids: Sequence[int], hook: WriteHook | None =
     """
     hook = hook or (lambda table, batches: None)
     batch_ids = sorted(int(b) for b in batch_ids)
-    silver = wh.silver(batch_ids)
+    # A batch loaded after later ones must not bring its older figures and names
+    # back, so the later batches' rows take part and win.
+    source_ids = sorted({*batch_ids, *wh.loaded_after(batch_ids[0])}) if batch_ids else []
+    silver = wh.silver(source_ids)
 
     # 2. dimensions, each from the same silver rows
-    single = len(batch_ids) == 1
+    single = len(source_ids) == 1
     currents, incoming, fresh = {}, {}, {}
     for spec in DIMENSIONS:
         currents[spec.name] = wh.dimension(spec)

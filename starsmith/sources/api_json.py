@@ -35,7 +35,7 @@ PAGE_SCHEMA = T.StructType([
     T.StructField("next", T.StringType()),
 ])
 
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"\A-?[0-9]+\z"
 
 
 def _integer(text) -> F.Column:
@@ -43,9 +43,13 @@ def _integer(text) -> F.Column:
 
 
 def parsed_pages(responses: DataFrame) -> DataFrame:
-    """Responses with the parsed page (NULL when the body is not a page object)."""
-    return responses.withColumn(
-        "__page", F.from_json("body", PAGE_SCHEMA, {"mode": "PERMISSIVE"}))
+    """Responses with the parsed page (NULL when the body is not one page object).
+
+    The reader stops at the end of a value.  In brackets the whole body has to
+    be that value, so text after the object makes it unreadable.
+    """
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(PAGE_SCHEMA), {"mode": "PERMISSIVE"})
+    return responses.withColumn("__page", F.when(F.size(whole) == 1, F.element_at(whole, 1)))
 
 
 def loadable(pages: DataFrame) -> DataFrame:

@@ -47,8 +47,11 @@ def land_bronze_from_jdbc(spark: SparkSession, url: str, table: str, split_colum
 
 
 def publish_tables(tables: Mapping[str, DataFrame], url: str,
-                   properties: Mapping[str, str] | None = None, partitions: int = 8) -> None:
-    """Replace each named database table with the DataFrame's rows (a re-run never appends)."""
+                   properties: Mapping[str, str] | None = None) -> None:
+    """Replace each named database table with the DataFrame's rows (a re-run never appends).
+
+    ``numPartitions`` in ``properties`` limits the connections open at once.
+    """
     for name, df in tables.items():
-        (df.coalesce(partitions).write.mode("overwrite").option("truncate", "true")
+        (df.write.mode("overwrite").option("truncate", "true")
          .jdbc(url, name, properties=dict(properties or {})))

@@ -41,8 +41,8 @@ def land_bronze_files(spark: SparkSession, sf_dir: str, landing: str) -> None:
         if not name.startswith("batch_id="):
             continue
         batch = int(name.split("=", 1)[1])
-        files = sorted(s.getPath() for s in fs.listStatus(status.getPath())
-                       if s.getPath().getName().endswith(".parquet"))
+        files = sorted((s.getPath() for s in fs.listStatus(status.getPath())
+                        if s.getPath().getName().endswith(".parquet")), key=lambda path: path.getName())
         for i, path in enumerate(files):
             fs.setTimes(path, base + batch * 60_000 + i * 1_000, -1)
 

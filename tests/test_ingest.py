@@ -188,3 +188,14 @@ def test_api_escapes_and_strings(spark):
     assert str(recs[1].sale_date) == "2021-01-02"
     reasons = {r.response_id: r.reason for r in api_json.quarantined(df).collect()}
     assert reasons == {3: "malformed_body", 4: "http_status"}
+
+
+def test_api_text_after_the_object_and_line_ends(spark):
+    # Invented bodies: the second has text after its object, the third a line end after a number.
+    record = '{"records": [{"revenue": "%s"}]}'
+    responses = spark.createDataFrame(
+        [(1, 200, record % "12"), (2, 200, record % "12" + " trailing"), (3, 200, record % r"12\n"), (4, 200, record % "1" + ", " + record % "2")],
+        "response_id long, http_status int, body string")
+    found = {r["response_id"]: r["Revenue"] for r in api_json.records(responses).collect()}
+    assert found == {1: 12, 3: None}
+    assert {r["response_id"] for r in api_json.quarantined(responses).collect()} == {2, 4}

@@ -45,3 +45,30 @@ def test_compaction_keeps_the_fact(spark, odd):
     # A later load still merges on top of the compacted version.
     load_batches(wh, read_bronze(spark, odd), [4])
     assert wh.fact().count() >= len(before)
+
+
+def state_of(wh: Warehouse):
+    tables = [wh.fact(), *(wh.dimension(spec) for spec in DIMENSIONS), wh.marks()]
+    return [sorted(spark_rows(table), key=str) for table in tables]
+
+
+def test_loading_an_older_batch_again_changes_nothing(spark, odd):
+    bronze = read_bronze(spark, odd).where(F.col("batch_id") <= 2)
+    wh = Warehouse(spark, scratch_path(spark, "law-older"))
+    load_pending(wh, bronze, one_at_a_time=True)
+    before = state_of(wh)
+    load_batches(wh, bronze, [1])
+    assert state_of(wh) == before
+
+
+def test_a_missed_batch_keeps_newer_figures(spark, odd):
+    bronze = read_bronze(spark, odd).where(F.col("batch_id") <= 4)
+    late, in_order = (Warehouse(spark, scratch_path(spark, name)) for name in ("law-late", "law-in-order"))
+    for batches in ([1], [3, 4], [2]):
+        load_batches(late, bronze, batches)
+    load_pending(in_order, bronze, one_at_a_time=True)
+    assert by_business_ids(late) == by_business_ids(in_order)
+    for spec in DIMENSIONS:
+        columns = [c for c in spec.columns if c != spec.key]
+        assert sorted(spark_rows(late.dimension(spec).select(*columns)), key=str) == sorted(
+            spark_rows(in_order.dimension(spec).select(*columns)), key=str)

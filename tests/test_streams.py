@@ -12,7 +12,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import spark_rows
+from oracle import assert_same_rows, duck, spark_rows
+from starsmith.plans import gold, reports, watermark
 from starsmith.plans.load import Warehouse, load_pending
 from starsmith.plans.reports import units_by_year_branch_of
 from starsmith.plans.silver import current_sales, silver_rows
@@ -21,6 +22,7 @@ from starsmith.session import scratch_path
 from starsmith.sources.store import VersionedStore
 from starsmith.sources.tables import read_bronze
 from starsmith.streaming import bronze as streams
+from starsmith.streaming import jobs
 
 BATCHES = 5
 
@@ -87,3 +89,10 @@ def test_late_alert_stream_equals_report(spark, landed):
     got = streams.late_alerts(VersionedStore(spark, f"{base}/late-state"))
     want = late_rows(bronze)
     assert (sorted_rows(got) if got is not None else []) == sorted_rows(want)
+
+
+@pytest.mark.parametrize("name, sql", [
+    ("stream_bronze_to_silver", gold.BRONZE_TO_SILVER_SQL), ("stream_units_by_year_branch", reports.UNITS_BY_YEAR_BRANCH_SQL),
+    ("stream_fact_upsert", gold.FACT_SALES_UPSERT_SQL), ("stream_late_row_alerts", watermark.LATE_ROWS_REPORT_SQL)])
+def test_stream_jobs_match_reference_sql(spark, sf0001, name, sql):
+    assert_same_rows(getattr(jobs, name)(spark, sf0001), duck(sf0001), sql)

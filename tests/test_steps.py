@@ -6,6 +6,7 @@ import pytest
 
 from oracle import assert_same_rows, duck
 from starsmith.plans import steps
+from starsmith.sources.tables import read_bronze
 
 def _own_step(name):
     fn = getattr(steps, name, None)
@@ -41,3 +42,11 @@ def test_lookup_filters_split_members(spark, data_dir):
     found = steps.join_key_lookup(spark, root).count()
     assert found == steps.filter_not_null(spark, root).count() + steps.filter_null(spark, root).count()
     assert steps.join_new_members(spark, root).count() == steps.filter_null(spark, root).count()
+
+
+def test_surrogate_keys_are_consecutive(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    rows = steps.surrogate_keys(spark, root).select("dim_dealer_key", "Dealer_ID").collect()
+    dealers = read_bronze(spark, root).where("Dealer_ID is not null").select("Dealer_ID").distinct().count()
+    assert sorted(r["dim_dealer_key"] for r in rows) == list(range(1, dealers + 1))
+    assert len({r["Dealer_ID"] for r in rows}) == dealers

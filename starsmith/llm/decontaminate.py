@@ -23,28 +23,50 @@ from starsmith.llm.words import flat_texts, hash_runs, hash_words, mix, text_sli
 RUN = 3
 WALKS, SAMPLES, PLACES = 4, 12, 2
 ITEMS_AT_ONCE = 20_000
+WINDOWS_AT_ONCE = 8_192
 
 
 def walk(words: np.ndarray, seed: int) -> np.ndarray:
-    """Embed rows of word hashes (windows by words): 3 steps a word, zeros after the end."""
+    """Embed rows of word hashes (windows by words): 2 steps a word, zeros after the end."""
     rows, width = words.shape
-    padded = np.concatenate([words, np.zeros((rows, 1), np.uint64)], 1)
-    at, out = np.zeros(rows, np.int64), np.empty((rows, 3 * width), np.uint64)
-    for step in range(3 * width):
-        out[:, step] = padded[np.arange(rows), at]
-        moves = mix(out[:, step] ^ np.uint64(seed * 1_000_003 + step)) & np.uint64(1)
-        at = np.minimum(at + moves.astype(np.int64), width)
+    padded = np.concatenate([words, np.zeros((rows, 1), np.uint64)], 1).ravel()
+    at = np.arange(rows) * (width + 1)
+    end = at + width
+    out = np.empty((2 * width, rows), np.uint64)
+    for step in range(2 * width):
+        out[step] = padded[at]
+        at += (mix(out[step] ^ np.uint64(seed * 1_000_003 + step)) & np.uint64(1)).astype(np.int64)
+        np.minimum(at, end, out=at)
     return out
 
 
-def agrees(item: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Windows that share all places of some sample with the item, on some walk."""
-    found = np.zeros(len(windows), bool)
-    for seed in range(WALKS):
-        places = np.random.default_rng(seed).integers(0, 2 * len(item), (SAMPLES, PLACES))
-        same = walk(windows, seed) == walk(item[None], seed)
-        found |= same[:, places].all(2).any(1)
-    return found
+class ItemSamples:
+    """Which places of each walk are compared for each item, and what the item has there."""
+
+    def __init__(self, items: list[np.ndarray]):
+        self.sizes = np.array(list(map(len, items)), np.int64)
+        self.places = np.zeros((WALKS, len(items), SAMPLES, PLACES), np.int64)
+        self.values = np.zeros(self.places.shape, np.uint64)
+        for size in np.unique(self.sizes[self.sizes > 0]):
+            own = np.flatnonzero(self.sizes == size)
+            words = np.stack([items[k] for k in own])
+            for seed in range(WALKS):
+                places = np.random.default_rng(seed).integers(0, 2 * size, (SAMPLES, PLACES))
+                self.places[seed, own] = places
+                self.values[seed, own] = walk(words, seed)[places].transpose(2, 0, 1)
+
+    def agree(self, item: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Windows that share all places of some sample with their item, on some walk.
+
+        A window has its item's length and zeros after that.
+        """
+        found = np.zeros(len(windows), bool)
+        for seed in range(WALKS):
+            left = np.flatnonzero(~found)
+            if len(left):
+                places, of = self.places[seed, item[left]], np.arange(len(left))[:, None, None]
+                found[left] = (walk(windows[left], seed)[places, of] == self.values[seed, item[left]]).all(2).any(1)
+        return found
 
 
 def edits_within(item: np.ndarray, text: np.ndarray) -> int:
@@ -75,6 +97,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     def search(block: pa.Table):
         words, _, first = hash_words(*flat_texts(block.column("text").combine_chunks()))
         sets = [words[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
+        samples = ItemSamples(sets)
         numbers = block.column("item_id").to_pylist()
         tables = []  # runs of each width with item and place, sorted by hash; shorter items have shorter runs
         for width in range(1, RUN + 1):
@@ -97,13 +120,16 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
                         starts.append(np.stack([hit[:, 0], text, np.maximum(at - hit[:, 1], first[text])], 1))
                     starts = np.unique(np.concatenate(starts), axis=0) if starts else np.zeros((0, 3), np.int64)
                     best: dict[tuple[int, int], tuple[int, int]] = {}
-                    for own in np.split(starts, np.flatnonzero(np.diff(starts[:, 0])) + 1) if len(starts) else []:
-                        item = sets[own[0, 0]]
-                        ends = first[own[:, 1] + 1]
-                        places = own[:, 2:] + np.arange(len(item))
-                        windows = np.where(places < ends[:, None], words[np.minimum(places, len(words) - 1)], np.uint64(0))
-                        most = int((1 - similarity) * len(item) + 1e-9)
-                        for k, text, start in own[agrees(item, windows)].tolist():
+                    starts = starts[np.argsort(samples.sizes[starts[:, 0]], kind="stable")]
+                    for own in np.split(starts, range(WINDOWS_AT_ONCE, len(starts), WINDOWS_AT_ONCE)) if len(starts) else []:
+                        size = samples.sizes[own[:, 0]]
+                        step = np.arange(size.max())
+                        places = own[:, 2:] + step
+                        inside = (places < first[own[:, 1] + 1][:, None]) & (step < size[:, None])
+                        windows = np.where(inside, words[np.minimum(places, len(words) - 1)], np.uint64(0))
+                        for k, text, start in own[samples.agree(own[:, 0], windows)].tolist():
+                            item = sets[k]
+                            most = int((1 - similarity) * len(item) + 1e-9)
                             lo, hi = max(first[text], start - most), min(first[text + 1], start + len(item) + most)
                             edits = edits_within(item, words[lo:hi])
                             if edits <= most:

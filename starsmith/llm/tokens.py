@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import islice
+from itertools import chain, islice, pairwise
 
 import numpy as np
 
@@ -61,15 +61,18 @@ class ChunkEncoder:
         self._first = np.zeros(1, np.int64)
 
     def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks, many in one text: those that start with a space stay apart there."""
-        joined: list[list[str]] = []
-        for chunk in chunks:
-            if not joined or chunk[:1] != " " or chunk[1:2].isspace() or len(joined[-1]) > JOINED:
-                joined.append([])
-            joined[-1].append(chunk)
-        found = self._tokenizer.encode_batch_fast(["".join(x) for x in joined], add_special_tokens=False)
-        ids = np.array([i for e in found for i in e.ids], np.uint32)
-        ends = np.cumsum(np.fromiter((len(c.encode()) for c in chunks), np.int64, len(chunks)))
+        """Encode new chunks, many in one text: those that follow a space stay apart there."""
+        heads = [k for k, chunk in enumerate(chunks) if chunk[0] == " "]
+        joined = []
+        for lo, hi in pairwise(sorted({0, *heads, *range(0, len(chunks), JOINED), len(chunks)})):
+            text = " ".join(chunks[lo:hi])
+            joined.append(text[1:] if text[0] == " " else " " + text)
+        found = self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
+        letters = np.fromiter(map(len, chunks), np.int64, len(chunks)) + 1
+        letters[heads] -= 2
+        data = np.frombuffer("".join(joined).encode(), np.uint8)
+        ends = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))[np.cumsum(letters)]
         last = np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")
         self._first = np.concatenate([self._first, len(self._ids) + last])
         self._ids = np.concatenate([self._ids, ids])
@@ -81,12 +84,14 @@ class ChunkEncoder:
         known = len(self._numbers)
         numbers = []
         for text in texts:
-            head, *rest = _CHUNK.split(text)
-            numbers.append([self._numbers[head], *map(self._numbers.__getitem__, map(" ".__add__, rest))])
+            # A chunk that follows a space is kept without it; a text's first one is marked by a space.
+            chunks = _CHUNK.split(text)
+            chunks[0] = " " + chunks[0]
+            numbers.append(np.fromiter(map(self._numbers.__getitem__, chunks), np.int64, len(chunks)))
         if len(self._numbers) > known:
             self._learn(list(islice(self._numbers, known, None)))
         out = []
-        for chosen in map(np.array, numbers):
+        for chosen in numbers:
             size = self._first[chosen + 1] - self._first[chosen]
             out.append(self._ids[np.arange(size.sum()) + np.repeat(self._first[chosen] - np.cumsum(size) + size, size)])
         return out

@@ -16,7 +16,7 @@ from starsmith.functions.columns import enrich_sales, latest_first, model_catego
 from starsmith.operators.dedupe import first_per_group
 from starsmith.operators.dimension import FIRST_BATCH, members, new_members, upsert_dimension
 from starsmith.operators.fact import attach_keys, fact_rows
-from starsmith.operators.keys import consecutive_keys
+from starsmith.operators.keys import consecutive_keys, max_key
 from starsmith.operators.merge import merge_upsert
 from starsmith.plans.load import (DIM_BRANCH, DIM_DEALER, DIMENSIONS, Warehouse, batch_ids_of,
                                   load_batches, load_pending)
@@ -94,11 +94,14 @@ def sink_overwrite_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_upsert_single(spark: SparkSession, root: str) -> DataFrame:
-    """The early batches' branch dimension upserted on Branch_ID with the later batches' names."""
+    """The early batches' branch dimension upserted on Branch_ID with the later batches' members."""
     target, later = _branch_dims(spark, root)
-    source = target.select("Branch_ID", DIM_BRANCH.key).join(
-        later.select("Branch_ID", "BranchName"), on="Branch_ID")
-    return merge_upsert(target, source.select(*DIM_BRANCH.columns), ["Branch_ID"])
+    known = target.select("Branch_ID", DIM_BRANCH.key)
+    fresh = consecutive_keys(later.join(known, "Branch_ID", "left_anti"), [FIRST_BATCH, "Branch_ID"],
+                             DIM_BRANCH.key, max_key(target, DIM_BRANCH.key))
+    source = later.join(known, "Branch_ID").select(*DIM_BRANCH.columns).unionByName(
+        fresh.select(*DIM_BRANCH.columns))
+    return merge_upsert(target, source, ["Branch_ID"])
 
 
 def merge_upsert_composite(spark: SparkSession, root: str) -> DataFrame:
@@ -388,5 +391,6 @@ CREATE_OR_MERGE_SQL = _gold.DIM_BRANCH_SQL
 DIM_INCREMENTAL_SQL = _gold.DIM_BRANCH_SQL
 UNION_MEMBERS_SQL = _gold.DIM_BRANCH_SQL
 SINK_OVERWRITE_TABLE_SQL = _gold.DIM_BRANCH_SQL
+MERGE_UPSERT_SINGLE_SQL = DIM_INCREMENTAL_SQL
 MERGE_UPSERT_COMPOSITE_SQL = _gold.FACT_SALES_UPSERT_SQL
 FACT_INCREMENTAL_SQL = _gold.FACT_SALES_UPSERT_SQL

@@ -31,7 +31,7 @@ def test_step_matches_reference_sql(spark, root, name):
 
 def test_every_step_runs(spark, data_dir):
     root = f"{data_dir}/sf0.001"
-    for name in ["merge_upsert_single", "project_columns", "filter_not_null", "filter_null",
+    for name in ["project_columns", "filter_not_null", "filter_null",
                  "join_key_lookup", "join_existing_members", "join_new_members",
                  "surrogate_keys"]:
         assert getattr(steps, name)(spark, root).count() >= 0

@@ -1,8 +1,9 @@
-"""Licence notices in texts, by Dice coefficient over word bigrams."""
+"""Licence texts, headers and notices in texts, by Dice coefficient over word bigrams."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from starsmith.llm.words import flat_texts, hash_runs, hash_words, text_slices
 
+WINDOW_SIZES = 24  # window lengths tried for a template: all for short ones, evenly spaced for long ones
+
 # Short notices by which texts name their licence.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -20,6 +23,7 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -29,62 +33,106 @@ NOTICES = [
 _NORMAL = np.array([b if chr(b).isalnum() and b < 128 or b >= 128 or b == 10 else 32 for b in range(256)], np.uint8)
 
 
-def _bigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bigrams of each line of all texts: hash, line and text; lines are numbered over all texts."""
+def templates() -> list[tuple[str, str]]:
+    """The short notices, and the full texts and standard headers in ``licence_texts``, named by their licence."""
+    texts = sorted((f.name.removesuffix(".txt").removesuffix(".header"), f.read_text("utf-8"))
+                   for f in files("starsmith.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt"))
+    return NOTICES + texts
+
+
+def _bigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bigrams of all texts, each one's text and line (from 0), and where its text's bigrams end.
+
+    A bigram that begins with a text's last word belongs to no text (-1).
+    """
     data, bounds = flat_texts(column)
     data = _NORMAL[data]
-    words, starts, _ = hash_words(data, bounds)
-    breaks = np.union1d(np.flatnonzero(data == 10), bounds[1:-1])
-    line = np.searchsorted(breaks, starts, "right")
-    inside = line[1:] == line[:-1]
-    return hash_runs(words, 2)[inside], line[:-1][inside], np.searchsorted(bounds, starts[:-1][inside], "right") - 1
+    words, starts, first = hash_words(data, bounds)
+    text = np.repeat(np.arange(len(column)), np.diff(first))[:-1]
+    breaks = np.flatnonzero(data == 10)
+    line = np.searchsorted(breaks, starts[:-1]) - np.searchsorted(breaks, bounds[text])
+    end = first[text + 1] - 1
+    return hash_runs(words, 2), np.where(np.arange(len(text)) < end, text, -1), line, end
+
+
+def _close_windows(grams: np.ndarray, known: np.ndarray, lengths: np.ndarray, size: int, dice: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """First and end bigram, distinct bigrams in common and coefficient of all windows that reach ``dice``.
+
+    ``known`` marks the bigrams that the template has, ``size`` is its number of distinct ones.
+    """
+    at = np.arange(len(grams))
+    order = np.argsort(grams, kind="stable")
+    same = grams[order][1:] == grams[order][:-1]
+    after = np.zeros(len(grams), np.int64)  # the first window start for which a bigram is not a repetition
+    after[order[1:][same]] = order[:-1][same] + 1
+    gone = np.cumsum(known) - known
+    for length in lengths.tolist():
+        low = np.maximum(after, at - length + 1)
+        distinct = np.cumsum(np.bincount(low, minlength=len(at))) - at
+        common = np.cumsum(np.bincount(low[known], minlength=len(at))) - gone
+        score = 2 * common / (distinct + size)
+        near = np.flatnonzero(score >= dice)
+        yield near, np.minimum(near + length, len(at)), common[near], score[near]
 
 
-def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, dice: float = 0.8) -> DataFrame:
-    """Lines of texts that read like a licence notice: doc_id, line (from 0), licence and dice.
+def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None, dice: float = 0.8) -> DataFrame:
+    """Licences that texts hold or name: doc_id, line (from 0) of the first word, licence and dice.
 
-    Case, spacing and punctuation don't count.  A line and a notice are compared
-    only if they share a bigram and their sizes allow the coefficient; the
-    closest notice is given, of equally close ones the first by name.  Lines of
-    fewer than two words, NULL and empty texts give nothing; rows that repeat a
-    doc_id each give theirs.
+    Each template (``templates()`` unless ``notices`` are given) is compared with
+    windows of about its own length at every word of a text, across lines.  Case,
+    spacing and punctuation don't count.  Windows are compared only where enough
+    of the template's bigrams lie close together for the coefficient.  Of
+    overlapping windows the one with the most in common beyond what ``dice``
+    asks for is given, of equal ones the first by name.  NULL and empty texts
+    give nothing; rows that repeat a doc_id each give theirs.
     """
-    sets = [np.unique(_bigrams(pa.array([text]))[0]) for _, text in notices]
+    notices = templates() if notices is None else notices
+    runs = [_bigrams(pa.array([text]))[0] for _, text in notices]
+    sets = [np.unique(r) for r in runs]
     grams = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
     order = np.argsort(grams, kind="stable")
     grams, of = grams[order], np.repeat(np.arange(len(sets)), list(map(len, sets)))[order]
-    sizes = np.array(list(map(len, sets)))
+    sizes = np.array(list(map(len, sets)), np.int64)
+    least = np.maximum(1, np.ceil(sizes * dice / (2 - dice) - 1e-9).astype(np.int64))  # bigrams in common that sizes ask for
+    most = np.array([int(len(r) * (2 - dice) / dice + 1e-9) for r in runs], np.int64)
+    lengths = [np.unique(np.append(np.linspace(a, b, min(WINDOW_SIZES, b - a + 1)).round().astype(np.int64), len(r)))
+               for a, b, r in zip(least.tolist(), most.tolist(), runs, strict=True)]
+    names = np.unique([name for name, _ in notices], return_inverse=True)[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch, "text"):
-                found, line, text = _bigrams(rows.column("text"))
+                found, text, line, end = _bigrams(rows.column("text"))
                 first, last = np.searchsorted(grams, found), np.searchsorted(grams, found, "right")
-                lines = np.unique(line[last > first])
-                near = np.isin(line, lines)
-                found, line, text, first, last = (x[near] for x in (found, line, text, first, last))
-                order = np.lexsort((found, line))
-                once = order[np.concatenate([[True], (np.diff(line[order]) != 0) | (found[order][1:] != found[order][:-1])])[:len(order)]]
-                found, line, text, first, last = (x[once] for x in (found, line, text, first, last))
-                size = np.bincount(np.searchsorted(lines, line), minlength=len(lines))
-                hits = np.repeat(np.arange(len(line)), last - first)
-                notice = of[np.arange(len(hits)) + np.repeat(first - np.cumsum(last - first) + last - first, last - first)]
-                at = np.searchsorted(lines, line[hits])
-                fits = 2 * np.minimum(size[at], sizes[notice]) >= dice * (size[at] + sizes[notice])  # the most that sizes allow
-                pairs, common = np.unique(np.stack([at[fits], notice[fits]]), axis=1, return_counts=True)
-                score = 2 * common / (size[pairs[0]] + sizes[pairs[1]])
-                best: dict[int, tuple[float, str]] = {}
-                for k, n, s in zip(*pairs.tolist(), score.tolist(), strict=True):
-                    if s >= dice:
-                        best[k] = min(best.get(k, (0.0, "")), (-s, notices[n][0]))
-                start = np.zeros(rows.num_rows, np.int64)  # the number of each text's first line
-                data, bounds = flat_texts(rows.column("text"))
-                start[1:] = np.searchsorted(np.union1d(np.flatnonzero(data == 10), bounds[1:-1]), bounds[1:-1], "right")
-                whose = dict(zip(np.searchsorted(lines, line).tolist(), text.tolist(), strict=True))
-                doc_ids = rows.column("doc_id").to_pylist()
+                last = np.where(text >= 0, last, first)
+                at = np.repeat(np.arange(len(found)), last - first)
+                notice = of[np.arange(len(at)) + np.repeat(last - np.cumsum(last - first), last - first)]
+                order = np.argsort(notice, kind="stable")
+                at, notice = at[order], notice[order]
+                # Where a window can start: at a shared bigram that enough others follow.
+                other = np.arange(len(at)) + least[notice] - 1
+                fits = other < len(at)
+                other = np.where(fits, other, 0)
+                fits &= (notice[other] == notice) & (text[at[other]] == text[at]) & (at[other] - at < most[notice])
+                start, whose = at[fits], notice[fits]
+                stop = np.minimum(start + most[whose], end[start])
+                new = np.flatnonzero(np.concatenate([[True], (whose[1:] != whose[:-1]) | (start[1:] >= stop[:-1])])[:len(start)])
+                close = []
+                for k, lo, hi in zip(whose[new].tolist(), start[new].tolist(), stop[np.append(new[1:], len(start)) - 1].tolist() if len(new) else [], strict=True):
+                    part = found[lo:hi]
+                    for a, b, common, score in _close_windows(part, np.isin(part, sets[k]), lengths[k], int(sizes[k]), dice):
+                        close.append(np.stack([a + lo, b + lo, np.full(len(a), k), 2 * common * (1 - dice / score), score]))
+                a, b, k, beyond, score = np.concatenate(close, axis=1) if close else np.zeros((5, 0))
+                a, b, k = (x.astype(np.int64) for x in (a, b, k))
+                taken, kept = bytearray(len(found)), []
+                for i in np.lexsort((b, a, names[k], -beyond.round(9))).tolist():
+                    if taken.find(1, a[i], b[i]) < 0:
+                        taken[a[i]:b[i]] = b"\1" * int(b[i] - a[i])
+                        kept.append(i)
+                kept = np.array(sorted(kept, key=a.__getitem__), np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc_ids[whose[k]] for k in best], pa.int64()), pa.array([int(lines[k] - start[whose[k]]) for k in best], pa.int64()),
-                     pa.array([b[1] for b in best.values()], pa.string()), pa.array([-b[0] for b in best.values()], pa.float64())], ["doc_id", "line", "licence", "dice"])
+                    [rows.column("doc_id").take(pa.array(text[a[kept]])), pa.array(line[a[kept]], pa.int64()),
+                     pa.array([notices[n][0] for n in k[kept].tolist()], pa.string()), pa.array(score[kept], pa.float64())], ["doc_id", "line", "licence", "dice"])
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(run, "doc_id long, line long, licence string, dice double")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starsmith.llm.additive import fit_additive
 from starsmith.llm.decontaminate import benchmark_passages
 from starsmith.llm.lexicon import Lexicon
-from starsmith.llm.licences import licence_notices
+from starsmith.llm.licences import licence_notices, templates
 from starsmith.llm.near_vectors import near_vector_classes
 from starsmith.llm.ngram_join import similar_text_classes
 from starsmith.llm.packing import fill_windows, pack_documents
@@ -173,6 +173,20 @@ def test_licence_notices(spark, no_docs):
     assert licence_notices(no_docs).count() == 0
 
 
+def test_licence_texts_and_notices_across_lines(spark):
+    full = {(name, len(text)): text for name, text in templates() if len(text) > 300}
+    assert {"MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0"} <= {name for name, _ in full}
+    want, rows = set(), []
+    for k, ((name, _), text) in enumerate(full.items()):
+        rows.append((k, "Copyright of the house\n\n# " + text.strip().replace("\n", "\n# ") + "\nprint(1)"))
+        want.add((k, 2, name))
+    rows += [(100, "This tool is released\nunder the MIT\nLicense."), (101, "You may copy it, as it is licensed under the MIT License. Have fun with it"),
+             (102, "Licensed under the MIT License.\n" * 3), (103, "Licensed under the"), (104, "MIT License")]
+    want |= {(100, 0, "MIT"), (101, 0, "MIT"), (102, 0, "MIT"), (102, 1, "MIT"), (102, 2, "MIT")}
+    found = licence_notices(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r["doc_id"], r["line"], r["licence"]) for r in found) == sorted(want)
+
+
 def test_lexicon_finds_one_edit():
     lexicon = Lexicon(["dreadful", "vile", "grim*"])
     assert [lexicon.match(w) for w in ("dreadful", "dredful", "draedful", "vile", "vil", "grimmest", "x", "")] == [(0, 0), (1, 0), (1, 0), (0, 2), None, (0, 1), None, None]

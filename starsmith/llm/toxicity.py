@@ -133,13 +133,20 @@ def _measured(rows: DataFrame, terms: list[str], score: AdditiveModel | None = N
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn from ``labels`` (doc_id, label); of more than ``sample_rows`` a label, from those with the least hashes."""
+    """Learn from ``labels`` (doc_id, label); of more than ``sample_rows`` a label, from those with the least hashes.
+
+    The model's base follows the labels' shares among all rows of ``labels``, not in the sample.
+    """
     parts = [labels.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for k in (0, 1)]
     known = parts[0].union(parts[1]).select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("label").cast("int").alias("label"))
     sample = docs.join(known, "doc_id").select("doc_id", "text", "label").checkpoint()
     terms = learn_terms(sample)
     rows = _measured(sample, terms).toPandas()
-    return ToxicityModel(terms, fit_additive(rows[[*MEASURES]].to_numpy(), rows["label"].to_numpy(float), rounds=60))
+    weights = fit_additive(rows[[*MEASURES]].to_numpy(), rows["label"].to_numpy(float), rounds=60)
+    clean, toxic = labels.agg(*(F.count_if(F.col("label") == k) for k in (0, 1))).first()
+    if clean and toxic:
+        weights.base += float(np.log(toxic / min(toxic, sample_rows)) - np.log(clean / min(clean, sample_rows)))
+    return ToxicityModel(terms, weights)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:

@@ -215,6 +215,15 @@ def test_models_learn_and_hold_out(spark, no_docs):
         assert score(no_docs, labels).count() == 0
 
 
+def test_toxicity_keeps_the_labels_shares(spark):
+    # Invented texts: a tenth is toxic, and half of that says so by an invented insult.
+    rows = [(k, "calm words here" + (" blockhead" if k % 20 == 0 else ""), int(k % 10 == 0)) for k in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    for sample_rows in (200, 6000):
+        scores = {r["doc_id"]: r["score"] for r in toxicity_scores(docs, docs.select("doc_id", "label"), sample_rows).where("doc_id < 2").collect()}
+        assert scores[1] == pytest.approx(100 / 1900, abs=0.03) and scores[0] > 0.9
+
+
 def test_additive_model_learns_an_interaction():
     x = np.random.default_rng(0).uniform(-1, 1, (4000, 3))
     y = (x[:, 0] * x[:, 1] > 0).astype(float)

@@ -9,6 +9,7 @@ most words end after a few.
 from __future__ import annotations
 
 STATE_LIMIT = 200_000
+FUZZY_TO = 40  # letters; longer words are looked up whole
 
 
 class Lexicon:
@@ -16,15 +17,18 @@ class Lexicon:
 
     Words may differ from a term of ``fuzzy_from`` letters or more by one edit
     (a letter changed, added, left out, or two neighbours swapped); shorter terms
-    match exactly.
+    match exactly, and so do whole words of ``FUZZY_TO`` letters or more.
     """
 
     def __init__(self, terms: list[str], fuzzy_from: int = 6):
         self.terms = sorted({t for t in terms if t.rstrip("*")})
+        self._long = {t: number for number, t in enumerate(self.terms) if len(t) >= FUZZY_TO and not t.endswith("*")}
         self._next: list[dict[str, int]] = [{}]
         self._ends: list[tuple[int, bool] | None] = [None]
         self._depth = [0]  # letters of the longest term through a node
         for number, term in enumerate(self.terms):
+            if term in self._long:
+                continue
             stem = term.rstrip("*")
             node = 0
             for letter in stem:
@@ -90,6 +94,8 @@ class Lexicon:
 
     def match(self, word: str) -> tuple[int, int] | None:
         """(edits, index of the term) of the closest term, or None."""
+        if word in self._long:
+            return 0, self._long[word]
         if len(self._states) > STATE_LIMIT:
             self._reset()
         state, best = self._start, None

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.llm.additive import AdditiveModel, fit_additive
-from starsmith.llm.lexicon import Lexicon
+from starsmith.llm.lexicon import FUZZY_TO, Lexicon
 from starsmith.llm.words import text_slices
 
 SAMPLE_ROWS = 6_000  # of each label
@@ -87,8 +87,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
             words = {w.strip(_EDGES) for piece in _pieces(text or "") for w in piece}
-            own = {w for w in words if 3 < len(w) < 40}
-            for term in own | {w[:n] + "*" for w in own for n in range(4, min(len(w), 9))}:
+            words.discard("")
+            for term in words | {w[:n] + "*" for w in words if len(w) < FUZZY_TO for n in range(4, min(len(w), 9))}:
                 seen[term][label] += 1
     terms = list(seen)
     yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *(pa.array([seen[t][k] for t in terms], pa.int64()) for k in (0, 1))], ["term", "clean", "toxic"])

@@ -23,7 +23,7 @@ from starsmith.llm.packing import fill_windows, pack_documents
 from starsmith.llm.quality import quality_scores
 from starsmith.llm.sections import section_tokens
 from starsmith.llm.suffix_tree import score_texts
-from starsmith.llm.toxicity import toxicity_scores
+from starsmith.llm.toxicity import learn_terms, toxicity_scores
 from starsmith.llm.url_rules import judge_urls
 
 SCHEMA = "doc_id long, text string, source string, score double, component_id string"
@@ -224,6 +224,18 @@ def test_toxicity_keeps_the_labels_shares(spark):
         assert scores[1] == pytest.approx(100 / 1900, abs=0.03) and scores[0] > 0.9
 
 
+def test_words_of_any_length_mark_toxic_texts(spark):
+    # Invented insults: one of three letters, one of 45.
+    insults = ["zog", "blockhead" * 5]
+    rows = [(k, "calm words here" + (f" {insults[k // 10 % 2]}!" if k % 10 == 0 else ""), int(k % 10 == 0)) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    assert set(insults) <= set(learn_terms(docs))
+    scores = {r["doc_id"]: r["score"] for r in toxicity_scores(docs, docs.select("doc_id", "label")).where("doc_id < 20").collect()}
+    assert min(scores[0], scores[10]) > 0.9 and scores[1] < 0.1
+    lexicon = Lexicon(insults)
+    assert [lexicon.match(w) for w in (insults[0], "zogg", insults[1], insults[1][1:])] == [(0, 1), None, (0, 0), None]
+
+
 def test_additive_model_learns_an_interaction():
     x = np.random.default_rng(0).uniform(-1, 1, (4000, 3))
     y = (x[:, 0] * x[:, 1] > 0).astype(float)

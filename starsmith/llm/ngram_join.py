@@ -41,6 +41,7 @@ SUBSET_SEGMENTS = (2, 3, 4)
 SPARE_PARTS = 0.15
 KEYS_PER_BUCKET = 1_000_000
 MARKS = 1 << 25
+BLOCK_ROWS = 2_000  # of a key's documents that one task compares with as many others
 
 
 @dataclass(frozen=True)
@@ -71,12 +72,14 @@ def allocate(low: int, high: int, percent: int) -> Band:
         keys, size = (segments, held * (1 - 1 / segments)) if segments else (held + 1, held - 1)
         return keys * (1 + 50 * math.exp(-size))
 
-    return Band(low, high, high * 100 // percent, parts, spare, min((*SUBSET_SEGMENTS, 0), key=cost))
+    # A segment can hold a small set's only part whole, and leaving it out would give all such sets one key.
+    segments = min((*SUBSET_SEGMENTS, 0), key=cost) if parts > 1 else 0
+    return Band(low, high, high * 100 // percent, parts, spare, segments)
 
 
 def bands(largest: int, percent: int) -> list[Band]:
-    """Bands for all sizes from 1 to ``largest``."""
-    out, low = [], 1
+    """Bands for all sizes up to ``largest`` that allow a difference; smaller sets link only if equal, which digests tell."""
+    out, low = [], -(-percent // (100 - percent)) if percent < 100 else largest + 1
     while low <= largest:
         high = max(low, int(low * BAND_RATIO))
         out.append(allocate(low, high, percent))
@@ -206,20 +209,22 @@ def _may_link(percent: int):
 def _unlinked(percent: int):
     """Pairs of a shared key whose documents lie in different classes and may yet be alike."""
     def run(rows: pa.Table) -> pa.Table:
-        shared, ids, classes, sizes = (rows.column(c).to_numpy() for c in ("shared", "id", "class", "size"))
+        shared, ids, classes, sizes, blocks = (rows.column(c).to_numpy() for c in ("shared", "id", "class", "size", "block"))
         parity = [np.frombuffer(x, np.uint8) for x in rows.column("parity").to_pylist()]
         order = np.lexsort((sizes, shared))
         found = []
         edges = np.flatnonzero(np.diff(shared[order], prepend=np.nan, append=np.nan))
         for lo, hi in zip(edges[:-1], edges[1:], strict=True):
             group = order[lo:hi]
+            one_block = (blocks[group] == blocks[group[0]]).all()
             bits = min(len(parity[i]) for i in group)
             folded = np.stack([np.bitwise_xor.reduce(parity[i].reshape(-1, bits), axis=0) for i in group])
             for k, i in enumerate(group):  # with those of up to the largest size that can be alike
                 end = k + 1 + np.searchsorted(sizes[group[k + 1:]], sizes[i] * 100 // percent, "right")
                 others = group[k + 1:end]
                 differ = np.bitwise_count(folded[k + 1:end] ^ folded[k]).sum(1, dtype=np.int64)
-                others = others[(differ * (100 + percent) <= (sizes[others] + sizes[i]) * (100 - percent)) & (classes[others] != classes[i])]
+                others = others[(differ * (100 + percent) <= (sizes[others] + sizes[i]) * (100 - percent)) & (classes[others] != classes[i])
+                                & (one_block | (blocks[others] != blocks[i]))]
                 found += [(max(ids[i], ids[j]), min(ids[i], ids[j])) for j in others]
         a, b = zip(*set(found), strict=True) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -320,9 +325,15 @@ def similar_text_classes(docs: DataFrame, percent: int = 80, width: int = 5) ->
     shared = shared.where("members > 2")  # else both are compared already
     split = shared.join(apart, ["a", "b"], "left_semi").select("shared").distinct()
     members = shared.join(split, "shared", "left_semi")
-    members = members.select("shared", F.col("a").alias("id")).union(members.groupBy("shared").agg(F.min("b")))
+    members = members.select("shared", F.col("a").alias("id"), "members").union(members.groupBy("shared").agg(F.min("b"), F.max("members")))
+    # A large group is cut into blocks, and each pair of blocks is a group of its own.
+    blocks = F.ceil(F.col("members") / BLOCK_ROWS)
+    members = (members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+               .withColumn("shared", F.when(F.col("blocks") == 1, F.col("shared")).otherwise(F.xxhash64("shared", F.least("block", "other"), F.greatest("block", "other")))))
     members = (classed(members, "id").withColumnRenamed("id_class", "class").join(facts, "id")
-               .withColumn("bucket", F.pmod("shared", F.lit(buckets))))
+               .withColumn("bucket", F.when(F.col("blocks") == 1, F.pmod("shared", F.lit(buckets))).otherwise(F.col("shared")))
+               .select("bucket", "shared", "id", "class", "size", "parity", "block"))
     missed = members.groupBy("bucket").applyInArrow(_unlinked(percent), "a long, b long").distinct().join(close, ["a", "b"], "left_anti").checkpoint()
     if not missed.isEmpty():
         classes = components(links.union(verified(missed)))

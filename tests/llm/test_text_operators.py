@@ -13,12 +13,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starsmith.llm import ngram_join
 from starsmith.llm.additive import fit_additive
 from starsmith.llm.decontaminate import benchmark_passages
 from starsmith.llm.lexicon import Lexicon
 from starsmith.llm.licences import licence_notices, templates
 from starsmith.llm.near_vectors import near_vector_classes
-from starsmith.llm.ngram_join import similar_text_classes
+from starsmith.llm.ngram_join import band_keys, bands, similar_text_classes
 from starsmith.llm.packing import fill_windows, pack_documents
 from starsmith.llm.quality import quality_scores
 from starsmith.llm.sections import section_tokens
@@ -82,6 +83,23 @@ def test_similar_texts_equal_brute_force(docs, no_docs, texts):
     assert len(twice) == 10
 
 
+def test_small_unlike_sets_share_no_key():
+    rng = np.random.default_rng(1)
+    for size in range(1, 8):
+        sets = [np.unique(rng.integers(1, 1 << 63, size).astype(np.uint64)) for _ in range(300)]
+        for band in bands(50, 80):
+            if band.low <= size <= band.largest and band.parts == 1:
+                keys, _ = band_keys(band, sets)
+                assert len(np.unique(keys)) == len(keys)
+    assert all(band.low > 3 for band in bands(50, 80))  # up to three elements, only equal sets are alike enough
+
+
+def test_large_groups_compared_in_blocks(docs, texts, monkeypatch):
+    whole = sorted(similar_text_classes(docs).collect())
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 2)
+    assert sorted(similar_text_classes(docs).collect()) == whole
+
+
 def test_text_probabilities_equal_counts(docs, no_docs, texts):
     rows = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") % 4 != 1).collect()}
     tokens = {k: [*words_of(t), "\n"] for k, t in texts.items()}

@@ -42,8 +42,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each class of near copies, keep the document with the least doc_id."""
-    return _without(docs, similar_text_classes(docs).where("component_id <> doc_id"))
+    """Of each class of near copies, keep the document with the least doc_id, and of its rows with equal texts one."""
+    repeated = docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
+    single = _without(docs, repeated).union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
+    return _without(single, similar_text_classes(docs).where("component_id <> doc_id"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_copies
 from starsmith.llm import ngram_join
 from starsmith.llm.additive import fit_additive
 from starsmith.llm.decontaminate import benchmark_passages
@@ -100,6 +101,13 @@ def test_large_groups_compared_in_blocks(docs, texts, monkeypatch):
     assert sorted(similar_text_classes(docs).collect()) == whole
 
 
+def test_repeated_rows_are_copies(spark):
+    text = "one two three four five six"
+    docs = spark.createDataFrame([(1, text), (1, text), (1, "another text"), (2, text), (3, "alone"), (None, text), (None, text)], "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"]) for r in drop_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, text), (1, "another text"), (3, "alone"), (None, text), (None, text)], key=str)
+
+
 def test_text_probabilities_equal_counts(docs, no_docs, texts):
     rows = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") % 4 != 1).collect()}
     tokens = {k: [*words_of(t), "\n"] for k, t in texts.items()}

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsmith.llm.bpe import decode_texts, encode_texts
 from starsmith.llm.decontaminate import benchmark_passages
 from starsmith.llm.licences import licence_notices
 from starsmith.llm.near_vectors import near_vector_classes
@@ -96,3 +97,10 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def licences_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in all documents."""
     return licence_notices(_table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    encoded = encode_texts(_table(spark, folder, "documents"), tokenizer_file())
+    return decode_texts(encoded, tokenizer_file()).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -18,6 +18,7 @@ time, because the first batch and the latest row are computed per id.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -69,42 +70,33 @@ def new_members(current: DataFrame | None, incoming: DataFrame, spec: DimensionS
 
 
 def upsert_dimension(current: DataFrame | None, incoming: DataFrame, spec: DimensionSpec,
-                     new_count: int | None = None, count_bound: int | None = None,
-                     observation: Observation | None = None) -> DataFrame:
+                     observation: Observation | None = None, retired: DataFrame | None = None) -> DataFrame:
     """The dimension after upserting ``incoming`` (output of :func:`members`).
 
     ``current`` is None or empty on a first load; keys then start at 1.  The
     business id matches exactly; an id held by several current rows updates all
     of them.  The current maximum key is a scalar subquery inside the plan, so
-    it costs no separate job.  ``new_count`` is the number of new members when
-    the caller has counted them already, ``count_bound`` an upper bound on it
-    (the incoming rows), which spares the count when it is small.  With an
+    it costs no separate job.  Keys in ``retired`` are never given again.  With an
     ``observation`` the number of new members is observed while the table is
     written, as metric ``n``.
     """
     bk, key = spec.business_key, spec.key
     attrs = list(spec.attributes)
-    fresh = new_members(current, incoming, spec)
-    if new_count is None and count_bound is None:
-        new_count = fresh.count()
-
-    def keyed_from(start):
-        keyed = consecutive_keys(fresh, [FIRST_BATCH, bk], key, start, count=new_count,
-                                 count_bound=count_bound)
-        if observation is not None:
-            keyed = keyed.observe(observation, F.count(F.lit(1)).alias("n"))
-        return keyed
-
+    start = F.lit(0).cast("long")
+    used = [table.select(key) for table in (current, retired) if table is not None]
+    if used:
+        start = reduce(DataFrame.unionByName, used).select(F.coalesce(F.max(key), start)).scalar()
+    keyed = consecutive_keys(new_members(current, incoming, spec), [FIRST_BATCH, bk], key, start)
+    if observation is not None:
+        keyed = keyed.observe(observation, F.count(F.lit(1)).alias("n"))
     if current is None:
-        return keyed_from(0).select(*spec.columns)
-    current = current.select(*spec.columns)
-    start = current.select(F.coalesce(F.max(key), F.lit(0).cast("long"))).scalar()
+        return keyed.select(*spec.columns)
     hits = incoming.select(bk, *[F.col(a).alias(f"__new_{a}") for a in attrs],
                            F.lit(True).alias("__hit"))
-    updated = (current.join(hits, on=bk, how="left")
+    updated = (current.select(*spec.columns).join(hits, on=bk, how="left")
                .select(bk, *[F.when(F.col("__hit"), F.col(f"__new_{a}"))
                              .otherwise(F.col(a)).alias(a) for a in attrs], key))
-    return updated.unionByName(keyed_from(start).select(*spec.columns))
+    return updated.unionByName(keyed.select(*spec.columns))
 
 
 def build_dimension(sales: DataFrame, spec: DimensionSpec) -> DataFrame:

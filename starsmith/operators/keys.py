@@ -1,13 +1,12 @@
 """Consecutive surrogate keys.
 
 New dimension members get keys ``start + 1 .. start + n`` in a stated order
-(first batch, then business id).  A window ``row_number()`` with no partition
-moves every row to one task, so it is only used when the row count has been
-checked to be small.  Larger inputs are range-partitioned on the order,
+(first batch, then business id).  The rows are range-partitioned on the order,
 sorted within each partition and written to a reliable checkpoint (range
-boundaries are sampled, so they must be fixed before numbering); each row's key
-is then its position inside its partition plus the row counts of all earlier
-partitions.  Only those per-partition counts reach the driver.
+boundaries are sampled, so they must be fixed before numbering).  A row's key is
+its position inside its partition plus the row counts of all earlier partitions.
+Those counts are a table of one row per partition that is joined to the rows, so
+neither the driver nor the plan holds anything that grows with the data.
 """
 
 from __future__ import annotations
@@ -16,19 +15,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Above this many rows, numbering runs distributed instead of in one task.
-SINGLE_TASK_LIMIT = 1_000_000
-# Target rows per range partition for the distributed path.
-ROWS_PER_PARTITION = 2_000_000
 
 _PART = "__key_part"
-_MONO = "__key_mono"
-
-
-def _as_cols(order: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in order]
+_AT = "__key_at"
 
 
 def max_key(df: DataFrame, key: str) -> int:
@@ -37,45 +26,20 @@ def max_key(df: DataFrame, key: str) -> int:
     return int(value) if value is not None else 0
 
 
-def consecutive_keys(df: DataFrame, order: Sequence[str | Column], key: str,
-                     start: int | Column,
-                     count: int | None = None, single_task_limit: int = SINGLE_TASK_LIMIT,
-                     rows_per_partition: int = ROWS_PER_PARTITION,
-                     count_bound: int | None = None) -> DataFrame:
+def consecutive_keys(df: DataFrame, order: Sequence[str | Column], key: str, start: int | Column) -> DataFrame:
     """Add ``key`` = ``start`` + 1-based position of each row in ``order``.
 
     ``order`` must be a total order over the rows (ties would make the keys
-    depend on the physical layout).  ``count`` is the row count if the caller
-    already knows it; ``count_bound`` an upper bound on it, which is enough to
-    choose the one-task path without counting.
+    depend on the physical layout).
     """
-    order_cols = _as_cols(order)
-    base = start if isinstance(start, Column) else F.lit(start).cast(T.LongType())
-    if count is None and count_bound is not None and count_bound <= single_task_limit:
-        n = None
-    else:
-        n = df.count() if count is None else count
-    if n == 0:
-        return df.withColumn(key, F.lit(None).cast(T.LongType())).limit(0)
-    if n is None or n <= single_task_limit:
-        w = Window.orderBy(*order_cols)
-        return df.withColumn(key, (base + F.row_number().over(w)).cast(T.LongType()))
-
-    parts = max(2, -(-n // rows_per_partition))
-    ranged = (df.repartitionByRange(parts, *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .checkpoint(eager=True))
-    tagged = ranged.withColumns({
-        _PART: F.spark_partition_id(),
-        _MONO: F.monotonically_increasing_id(),
-    })
-    counts = {row[0]: row[1] for row in tagged.groupBy(_PART).count().collect()}
-    offsets, running = [], 0
-    for p in range(ranged.rdd.getNumPartitions()):
-        offsets.append(running)
-        running += counts.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col(_PART) + 1)
+    base = start if isinstance(start, Column) else F.lit(start)
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
     # monotonically_increasing_id = partition index << 33 | position in partition
-    position = F.col(_MONO) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    return (tagged.withColumn(key, (base + offset + position + 1).cast(T.LongType()))
-            .drop(_PART, _MONO))
+    tagged = placed.withColumn(_AT, F.monotonically_increasing_id()).withColumn(_PART, F.shiftright(_AT, 33))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
+               .select(_PART, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")))
+    position = F.col(_AT) - F.shiftleft(F.col(_PART), 33)
+    return (tagged.join(F.broadcast(offsets), _PART)
+            .withColumn(key, (base + F.col("__before") + position + 1).cast("long"))
+            .select(*df.columns, key))

@@ -3,8 +3,8 @@
 Spark's exact ``percentile``/``median`` aggregates buffer all of a group's
 values in one task's memory, which fails when one group holds a large share of
 the rows.  Here the values are numbered consecutively in (group, value) order
-with :func:`starsmith.operators.keys.consecutive_keys` (range-partitioned above
-a checked size, so a hot group is spread over many tasks), each group's first
+with :func:`starsmith.operators.keys.consecutive_keys` (range-partitioned,
+so a hot group is spread over many tasks), each group's first
 position and size come from an aggregate, and the one or two middle rows of
 each group are picked out by position.
 """

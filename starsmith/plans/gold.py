@@ -219,7 +219,7 @@ FROM ({member_keys_sql("Model_ID", "dim_model_key")}) k
 """
 
 
-def _fact_sql(keys_sql) -> str:
+def fact_sql(keys_sql) -> str:
     return f"""
 SELECT c.Revenue, c.Units_Sold, c.RevPerUnit, b.dim_branch_key, d.dim_dealer_key,
        m.dim_model_key, t.dim_date_key
@@ -238,8 +238,8 @@ FROM (SELECT DISTINCT {id_col} FROM carsales_bronze WHERE {id_col} IS NOT NULL)
 """
 
 
-FACT_SALES_UPSERT_SQL = _fact_sql(member_keys_sql)
-INITIAL_FULL_LOAD_SQL = _fact_sql(_id_order_keys_sql)
+FACT_SALES_UPSERT_SQL = fact_sql(member_keys_sql)
+INITIAL_FULL_LOAD_SQL = fact_sql(_id_order_keys_sql)
 
 DIM_DEALER_AS_OF_BATCH_SQL = DIM_DEALER_SQL.replace(
     "FROM carsales_bronze", "FROM (SELECT * FROM carsales_bronze WHERE batch_id <= 24) b")

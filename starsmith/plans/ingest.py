@@ -8,6 +8,8 @@ read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.session import scratch_path
@@ -51,10 +53,10 @@ def csv_file_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 # -- API responses -----------------------------------------------------------------------
 
-def land_api_responses(responses: DataFrame, bronze_path: str, quarantine_path: str) -> DataFrame:
-    """Flatten loadable responses into sale rows, set the others aside; return the rows."""
+def land_api_responses(responses: DataFrame, bronze_path: str, quarantine_path: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Flatten loadable responses into sale rows, set the others aside; return the rows (with the responses' columns ``keep``)."""
     api_json.quarantined(responses).write.mode("errorifexists").parquet(quarantine_path)
-    return land(api_json.records(responses), bronze_path)
+    return land(api_json.records(responses, keep), bronze_path)
 
 
 def ingest_api_json(spark: SparkSession, root: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 A warehouse is one folder:
 
-- ``silver/carsales``   Parquet partitioned by ``batch_id``; loading a batch
-  replaces its own partition (dynamic partition overwrite), so a replay never
-  appends a second copy;
+- ``silver/carsales``   one partition per batch; loading a batch writes a new
+  version of its own partition, so a replay never appends a second copy and a
+  stopped write leaves the previous rows readable;
 - ``gold/<table>``      the dimensions and ``factsales`` as versioned tables
   (see :mod:`starsmith.sources.store`);
 - ``state/load_marks``  one row per loaded batch: its high-water mark of
-  ``updated_at`` and when it was saved.
+  ``updated_at`` and when it was saved;
+- ``state/load_log``    every attempt to load a batch (:mod:`.run_log`).
 
 Each step reads what the previous one wrote, in the order silver, dimensions,
 fact, mark; the mark is saved only after every gold table of the batch is
@@ -33,10 +34,10 @@ from pyspark.sql import types as T
 
 from starsmith.functions.columns import latest_first
 from starsmith.operators.dedupe import first_per_group
-from starsmith.operators.dimension import (FIRST_BATCH, DimensionSpec, members, new_members,
-                                           upsert_dimension)
+from starsmith.operators.dimension import FIRST_BATCH, DimensionSpec, members, upsert_dimension
 from starsmith.operators.fact import fact_rows
-from starsmith.operators.merge import DuplicateMergeKeys, merge_upsert
+from starsmith.operators.merge import DuplicateMergeKeys, key_condition, merge_upsert
+from starsmith.plans.run_log import Attempt, RunLog
 from starsmith.plans.silver import silver_rows
 from starsmith.schemas import (BRONZE_COLUMNS, FACT_COLUMNS, FACT_KEYS, GRAIN, SILVER_COLUMNS,
                                SILVER_SCHEMA)
@@ -53,6 +54,8 @@ MARKS_TABLE = "load_marks"
 # only the partitions its sales fall in.  Date keys follow the order in which
 # dates first appear, so a batch's sales land in a few recent partitions and
 # its corrections in a few older ones.
+SILVER_TABLE = "carsales"
+SILVER_PART = "silver_batch"
 FACT_PART = "fact_part"
 FACT_PARTITION_WIDTH = 32
 
@@ -61,12 +64,6 @@ def fact_partition(width: int = FACT_PARTITION_WIDTH):
     """The fact's partition value: the date key's range (a function of the merge key)."""
     return F.floor(F.col("dim_date_key") / width).cast("long")
 
-MARKS_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.IntegerType(), False),
-    T.StructField("mark", T.TimestampType(), True),
-    T.StructField("saved_at", T.TimestampType(), True),
-])
-
 
 class LoadStopped(RuntimeError):
     """Raised by a ``stop_after`` hook to stop a load right after a table write."""
@@ -115,26 +112,36 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.silver_path = f"{self.root}/silver/carsales"
+        self.silvers = PartitionedVersionedStore(spark, f"{self.root}/silver", SILVER_PART)
         self.gold = VersionedStore(spark, f"{self.root}/gold")
         self.state = VersionedStore(spark, f"{self.root}/state")
         self.facts = PartitionedVersionedStore(spark, f"{self.root}/gold", FACT_PART)
+        self.log = RunLog(spark, f"{self.root}/state/load_log")
         self._mark = None  # (last batch, mark) as last read or written by this object
 
     # -- silver ----------------------------------------------------------------
     def write_silver(self, rows: DataFrame) -> None:
-        (rows.select(*SILVER_COLUMNS).hint("rebalance", "batch_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.silver_path))
+        """Replace the partitions of the batches that ``rows`` hold, all at once."""
+        self.silvers.write(SILVER_TABLE, rows.select(*SILVER_COLUMNS, F.col("batch_id").alias(SILVER_PART)))
 
-    def has_silver(self) -> bool:
-        return self.gold.path_exists(self.silver_path)
+    def silver_batches(self) -> list[int]:
+        """The batches that silver holds (from the folder listing, no job)."""
+        return sorted(map(int, self.silvers.partitions(SILVER_TABLE)))
 
     def silver(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        df = self.spark.read.schema(SILVER_SCHEMA).parquet(self.silver_path).select(*SILVER_COLUMNS)
-        if batch_ids is not None:
-            df = df.where(F.col("batch_id").isin(list(batch_ids)))
-        return df
+        df = self.silvers.read(SILVER_TABLE, None if batch_ids is None else list(batch_ids), SILVER_SCHEMA)
+        return self.spark.createDataFrame([], SILVER_SCHEMA) if df is None else df
+
+    def silver_stats(self, batch_ids: Sequence[int]) -> dict[int, tuple[int, int | None]]:
+        """Per batch its silver rows and their greatest ``updated_at`` in microseconds."""
+        found = self.silver(batch_ids).groupBy("batch_id").agg(F.count(F.lit(1)), F.unix_micros(F.max("updated_at")))
+        return {r[0]: (r[1], r[2]) for r in found.collect()}
+
+    def silver_sizes(self) -> DataFrame:
+        """Per batch the rows and bytes of its current silver files."""
+        files = (self.silver().groupBy("batch_id", "_metadata.file_path")
+                 .agg(F.count(F.lit(1)).alias("rows"), F.max("_metadata.file_size").alias("bytes")))
+        return files.groupBy("batch_id").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
 
     # -- checks ----------------------------------------------------------------
     @property
@@ -157,6 +164,16 @@ class Warehouse:
         df = self.facts.read(FACT_TABLE, partitions)
         return None if df is None else df.select(*FACT_COLUMNS)
 
+    def fact_as_of(self, batch_id: int) -> DataFrame | None:
+        """The fact right after the last load up to ``batch_id``, whatever was loaded later."""
+        done = self.log.table().where((F.col("batch_id") <= batch_id) & F.col("fact_version").isNotNull())
+        found = done.orderBy(F.desc("batch_id"), "fact_version").first()
+        return None if found is None else self.facts.read(FACT_TABLE, at_most=found["fact_version"]).select(*FACT_COLUMNS)
+
+    def retired_keys(self, spec: DimensionSpec) -> DataFrame | None:
+        """Keys of ``spec`` that no member holds any more, each with the key that replaces it."""
+        return self.state.read(f"retired_{spec.name}")
+
     def compact_fact(self) -> int | None:
         """Rewrite every current fact partition into one new version; return its number.
 
@@ -191,43 +208,24 @@ class Warehouse:
             self._mark = (row[0], row[1])
         return self._mark
 
-    def save_mark(self, batch_ids: Sequence[int], batch_mark) -> object:
-        """Record the batches as loaded; the mark never moves backwards."""
-        _, previous = self.saved_mark()
-        mark = batch_mark if previous is None or (batch_mark is not None and batch_mark > previous) \
-            else previous
+    def save_mark(self, batch_marks: dict[int, int | None]) -> dict[int, int | None]:
+        """Record batches as loaded, each with the mark after it; returns the marks in microseconds.
+
+        ``batch_marks`` holds each batch's own greatest ``updated_at`` in
+        microseconds.  The mark never moves backwards.
+        """
         old = self.marks()
-        known = set() if old is None else {r[0] for r in old.select("batch_id").collect()}
-        now = datetime.now(timezone.utc)
-        rows = [(int(b), mark, now) for b in batch_ids if b not in known]
-        if not rows:
-            return mark
-        new = self.spark.createDataFrame(rows, MARKS_SCHEMA)
-        table = new if old is None else old.select(*MARKS_SCHEMA.fieldNames()).unionByName(new)
-        self.state.write(MARKS_TABLE, table.coalesce(1))
-        last, _ = self.saved_mark()
-        self._mark = (max([b for b in [last, *batch_ids] if b is not None]), mark)
-        return mark
-
-
-def _count_many(frames: dict[str, DataFrame], mark_of: str) -> tuple[dict[str, int], object]:
-    """Row counts of several frames, and the greatest ``updated_at`` of one, in one job."""
-    parts = []
-    for name, df in frames.items():
-        ts = F.col("updated_at") if name == mark_of else F.lit(None).cast(T.TimestampType())
-        parts.append(df.select(F.lit(name).alias("__name"), ts.alias("__ts")))
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    rows = union.groupBy("__name").agg(F.count(F.lit(1)).alias("n"),
-                                       F.max("__ts").alias("ts")).collect()
-    counts = {name: 0 for name in frames}
-    mark = None
-    for row in rows:
-        counts[row["__name"]] = int(row["n"])
-        if row["__name"] == mark_of:
-            mark = row["ts"]
-    return counts, mark
+        known = {} if old is None else {r[0]: r[1] for r in old.select("batch_id", F.unix_micros("mark")).collect()}
+        marks, mark = {}, max((m for m in known.values() if m is not None), default=None)
+        for batch in sorted(batch_marks):
+            mark = max((m for m in (mark, batch_marks[batch]) if m is not None), default=None)
+            marks[batch] = mark
+        rows = [(batch, marks[batch], datetime.now(timezone.utc)) for batch in marks if batch not in known]
+        if rows:
+            new = self.spark.createDataFrame(rows, "batch_id int, mark long, saved_at timestamp").withColumn("mark", F.timestamp_micros("mark"))
+            self.state.write(MARKS_TABLE, (new if old is None else old.select(*new.columns).unionByName(new)).coalesce(1))
+            self._mark = None
+        return marks
 
 
 def _fact_source_check(facts: DataFrame, current: DataFrame | None) -> tuple[int, int]:
@@ -247,139 +245,105 @@ def _fact_source_check(facts: DataFrame, current: DataFrame | None) -> tuple[int
 
 
 def write_silver_batches(wh: Warehouse, rows: DataFrame, batch_ids: Sequence[int],
-                         merge: bool = False) -> tuple[int, object]:
+                         merge: bool = False) -> None:
     """Write the silver partitions of ``batch_ids`` from bronze ``rows``.
 
     With ``merge`` the rows are combined with what those partitions already
     hold (for batches that arrive in several pieces, as in a stream): the
     latest version per grain over both wins, so writing the same rows twice
-    changes nothing.  The merged rows are checkpointed before the partitions
-    are replaced, because the job would otherwise read the files it replaces.
-    Returns the number of silver rows written and their greatest
-    ``updated_at``, observed while writing (no extra job).
+    changes nothing.
     """
     landed = rows.where(F.col("batch_id").isin(list(batch_ids))).select(*BRONZE_COLUMNS)
-    if merge and wh.has_silver():
+    if merge:
         landed = landed.unionByName(wh.silver(batch_ids).select(*BRONZE_COLUMNS))
-        out = silver_rows(landed).checkpoint(eager=True)
-    else:
-        out = silver_rows(landed)
-    observed = Observation()
-    wh.write_silver(out.observe(observed, F.count(F.lit(1)).alias("n"),
-                                F.max("updated_at").alias("mark")))
-    stats = observed.get
-    return int(stats["n"]), stats["mark"]
+    wh.write_silver(silver_rows(landed))
 
 
 def load_batches(wh: Warehouse, bronze: DataFrame, batch_ids: Sequence[int],
-                 hook: WriteHook | None = None, as_one_batch: bool = False) -> BatchReport | None:
+                 hook: WriteHook | None = None, as_one_batch: bool = False, merge: bool = False) -> BatchReport | None:
     """Load the given batches of ``bronze`` in one pass; None when they hold no rows.
 
     With ``as_one_batch`` the batches count as a single load for key order:
-    new dimension members are keyed by id alone (an initial full load).
-    About nine Spark jobs per call: the silver write, one job counting silver
-    rows and new members, four dimension writes, the fact check, the fact
-    write and the mark.
+    new dimension members are keyed by id alone (an initial full load).  With
+    ``merge`` the rows join those that the batches' silver holds already.
     """
     hook = hook or (lambda table, batches: None)
     batch_ids = sorted(int(b) for b in batch_ids)
+    with wh.log.attempt(batch_ids) as attempt:
+        write_silver_batches(wh, bronze, batch_ids, merge)
+        return _load_gold(wh, batch_ids, hook, as_one_batch, attempt)
+
 
-    # 1. silver: one row per batch and grain, replacing the batches' partitions
-    stats = write_silver_batches(wh, bronze, batch_ids)
-    hook("silver", batch_ids)
-    return load_gold(wh, batch_ids, hook, as_one_batch, silver_stats=stats)
+def load_gold(wh: Warehouse, batch_ids: Sequence[int], hook: WriteHook | None = None) -> BatchReport | None:
+    """Load the dimensions, the fact and the mark from the silver rows of ``batch_ids``."""
+    batch_ids = sorted(int(b) for b in batch_ids)
+    with wh.log.attempt(batch_ids) as attempt:
+        return _load_gold(wh, batch_ids, hook or (lambda table, batches: None), False, attempt)
 
 
-def load_gold(wh: Warehouse, batch_ids: Sequence[int], hook: WriteHook | None = None,
-              as_one_batch: bool = False,
-              silver_stats: tuple[int, object] | None = None) -> BatchReport | None:
-    """Load the dimensions, the fact and the mark from the silver rows of ``batch_ids``.
+def _load_gold(wh: Warehouse, batch_ids: list[int], hook: WriteHook, as_one_batch: bool, attempt: Attempt) -> BatchReport | None:
+    def wrote(table: str) -> None:
+        attempt.wrote(table)
+        hook(table, batch_ids)
 
-    ``silver_stats`` (rows, greatest ``updated_at``) as observed when silver
-    was written spares a counting job: new members are then counted while the
-    dimensions are written, their number bounded by the silver rows.
-    """
-    hook = hook or (lambda table, batches: None)
-    batch_ids = sorted(int(b) for b in batch_ids)
-    # A batch loaded after later ones must not bring its older figures and names
-    # back, so the later batches' rows take part and win.
-    source_ids = sorted({*batch_ids, *wh.loaded_after(batch_ids[0])}) if batch_ids else []
-    silver = wh.silver(source_ids)
-
-    # 2. dimensions, each from the same silver rows
-    single = len(source_ids) == 1
-    currents, incoming, fresh = {}, {}, {}
-    for spec in DIMENSIONS:
-        currents[spec.name] = wh.dimension(spec)
-        found = members(silver, spec)
-        if as_one_batch:
-            found = found.withColumn(FIRST_BATCH, F.lit(0))
-        # Members are counted, then upserted.  Over many batches they are worth
-        # keeping for the load (a cache; lost blocks are recomputed from silver).
-        incoming[spec.name] = found if single else found.persist()
-        fresh[spec.name] = new_members(currents[spec.name], found, spec)
-    observations = {}
-    if silver_stats is None:
-        counts, batch_mark = _count_many({"silver": silver, **fresh}, mark_of="silver")
-        n_silver = counts["silver"]
-    else:
-        n_silver, batch_mark = silver_stats
-        counts = {"silver": n_silver}
-        observations = {spec.name: Observation() for spec in DIMENSIONS}
-    if n_silver == 0:
+    stats = wh.silver_stats(batch_ids)
+    attempt.rows = {batch: rows for batch, (rows, _) in stats.items()}
+    wrote("silver")
+    if not stats:
         return None
+    silver = wh.silver(batch_ids)
+    # A batch loaded after later ones must not bring older figures and names back,
+    # so the later rows of the same sales and ids take part and win.
+    after = [b for b in wh.loaded_after(batch_ids[0]) if b not in batch_ids]
+
+    def with_later(keys: list[str]) -> DataFrame:
+        if not after:
+            return silver
+        own = silver.select(*keys).distinct().alias("__own")
+        later = wh.silver(after).alias("__later")
+        return silver.unionByName(later.join(own, key_condition("__later", "__own", keys, null_safe=True), "left_semi"))
 
     # The four dimensions are independent: their writes run as concurrent jobs.
+    new = {spec.name: Observation() for spec in DIMENSIONS}
+
     def write_dimension(spec: DimensionSpec) -> str:
-        observed = observations.get(spec.name)
-        table = upsert_dimension(currents[spec.name], incoming[spec.name], spec,
-                                 new_count=counts.get(spec.name),
-                                 count_bound=n_silver if observed is not None else None,
-                                 observation=observed)
-        wh.gold.write(spec.name, table)
-        if observed is not None:
-            counts[spec.name] = int(observed.get["n"])
+        incoming = members(with_later([spec.business_key]), spec)
+        if as_one_batch:
+            incoming = incoming.withColumn(FIRST_BATCH, F.lit(0))
+        wh.gold.write(spec.name, upsert_dimension(wh.dimension(spec), incoming, spec, new[spec.name], wh.retired_keys(spec)))
         return spec.name
 
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
         for done in as_completed([pool.submit(write_dimension, spec) for spec in DIMENSIONS]):
-            hook(done.result(), batch_ids)
-    dims = [(spec, wh.dimension(spec)) for spec in DIMENSIONS]
+            wrote(done.result())
 
-    # 3. fact: latest version per grain, upserted NULL-safely on the four keys
-    source = silver if single else first_per_group(silver, GRAIN, latest_first(GRAIN))
-    if not single:
-        for found in incoming.values():
-            found.unpersist()
-    # The fact rows feed the partition list, the check and the write.  For a
-    # catch-up load they come from a dedupe over many batches, so a reliable
-    # checkpoint computes them once; one batch's rows are cheap to recompute.
-    facts = fact_rows(source, dims).withColumn(FACT_PART, fact_partition())
-    if not single:
-        facts = facts.checkpoint(eager=True)
+    # The fact: latest version per grain, upserted NULL-safely on the four keys.
+    # Its rows feed the partition list, the check and the write, so they are kept.
+    source = first_per_group(with_later(GRAIN), GRAIN, latest_first(GRAIN))
+    dims = [(spec, wh.dimension(spec)) for spec in DIMENSIONS]
+    facts = fact_rows(source, dims).withColumn(FACT_PART, fact_partition()).checkpoint()
     per_part = facts.groupBy(FACT_PART).count().collect()
-    touched = [r[0] for r in per_part]
-    current = wh.fact(touched)
+    current = wh.fact([r[0] for r in per_part])
     if current is not None:
         current = current.withColumn(FACT_PART, fact_partition())
     widest, inserted = _fact_source_check(facts, current)
     if widest > 1:
         raise DuplicateMergeKeys(f"fact source repeats a key tuple {widest} times; not written")
     n_fact = sum(r[1] for r in per_part)
-    if current is None:
-        wh.facts.write(FACT_TABLE, facts)
-    else:
-        wh.facts.write(FACT_TABLE, merge_upsert(current, facts, FACT_KEYS, validate=False))
-    hook(FACT_TABLE, batch_ids)
+    merged = facts if current is None else merge_upsert(current, facts, FACT_KEYS, validate=False)
+    attempt.fact_version = wh.facts.write(FACT_TABLE, merged)
+    wrote(FACT_TABLE)
 
-    # 4. the mark, last
-    mark = wh.save_mark(batch_ids, batch_mark)
+    # The mark, last.
+    marks = wh.save_mark({batch: mark for batch, (_, mark) in stats.items()})
+    attempt.marks = marks
     hook("mark", batch_ids)
+    counts = {name: int(observed.get["n"]) for name, observed in new.items()}
     return BatchReport(
         batch_id=batch_ids[-1], silver_rows=n_fact,
         fact_inserted=inserted, fact_updated=n_fact - inserted,
         new_branches=counts[DIM_BRANCH.name], new_dealers=counts[DIM_DEALER.name],
-        new_models=counts[DIM_MODEL.name], new_dates=counts[DIM_DATE.name], mark=mark)
+        new_models=counts[DIM_MODEL.name], new_dates=counts[DIM_DATE.name], mark=wh.saved_mark()[1])
 
 
 def batch_ids_of(bronze: DataFrame) -> list[int]:

@@ -18,6 +18,7 @@ from starsmith.operators.components import min_label_components
 from starsmith.operators.dedupe import whole_row_copies
 from starsmith.operators.dimension import build_dimension
 from starsmith.operators.fact import attach_keys
+from starsmith.operators.merge import key_condition
 from starsmith.plans.load import DIM_BRANCH, DIMENSIONS, Warehouse
 from starsmith.plans.sql import BRONZE_COLUMNS_SQL, member_keys_sql
 from starsmith.schemas import BRONZE_COLUMNS, FACT_KEYS, GRAIN
@@ -348,20 +349,16 @@ GROUP BY k.dim_branch_key HAVING count(*) > 1
 def fact_duplicate_grain_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every star-joined row whose four surrogate keys repeat, with its group's size.
 
-    The group sizes come from an aggregate joined back to the rows on the four
-    keys (NULL-safe), so a hot group is counted with partial aggregation and
-    its rows are matched by the join, not gathered into one task.
+    A key stands for one business id, so groups are counted by the ids and only
+    their rows get keys.  The sizes come from an aggregate joined back to the
+    rows (NULL-safe): a hot group is counted with partial aggregation and its
+    rows are matched by the join, not gathered into one task.
     """
-    keyed = star_keys(read_bronze(spark, root)).select(
-        *FACT_KEYS, "Revenue", "Units_Sold", rev_per_unit().alias("RevPerUnit"))
-    groups = (keyed.groupBy(*FACT_KEYS).count().where(F.col("count") > 1)
-              .select(*[F.col(k).alias(f"__g_{k}") for k in FACT_KEYS], "count"))
-    cond = None
-    for k in FACT_KEYS:
-        term = F.col(k).eqNullSafe(F.col(f"__g_{k}"))
-        cond = term if cond is None else cond & term
-    return keyed.join(groups, cond, "inner").select(
-        *FACT_KEYS, "Revenue", "Units_Sold", "RevPerUnit", "count")
+    bronze = read_bronze(spark, root)
+    repeated = bronze.groupBy(*GRAIN).count().where(F.col("count") > 1).alias("__n")
+    rows = bronze.alias("__b").join(repeated, key_condition("__b", "__n", GRAIN, null_safe=True)).select("__b.*", "__n.count")
+    dims = [(spec, build_dimension(bronze, spec)) for spec in DIMENSIONS]
+    return attach_keys(rows, dims).select(*FACT_KEYS, "Revenue", "Units_Sold", rev_per_unit().alias("RevPerUnit"), "count")
 
 
 FACT_DUPLICATE_GRAIN_AUDIT_SQL = f"""

@@ -17,13 +17,13 @@ from starsmith.operators.dedupe import first_per_group
 from starsmith.operators.dimension import FIRST_BATCH, members, new_members, upsert_dimension
 from starsmith.operators.fact import attach_keys, fact_rows
 from starsmith.operators.keys import consecutive_keys, max_key
-from starsmith.operators.merge import merge_upsert
+from starsmith.operators.merge import key_condition, merge_upsert
 from starsmith.plans.load import (DIM_BRANCH, DIM_DEALER, DIMENSIONS, Warehouse, batch_ids_of,
                                   load_batches, load_pending)
 from starsmith.plans import gold as _gold
 from starsmith.plans.silver import current_sales, silver_rows
 from starsmith.plans.sql import (BRONZE_COLUMNS_SQL, CURRENT_SALES_SQL, SILVER_SQL,
-                                 member_keys_sql)
+                                 member_keys_sql, member_latest_sql)
 from starsmith.schemas import BRONZE_SCHEMA, FACT_COLUMNS, FACT_KEYS, GRAIN, SILVER_COLUMNS
 from starsmith.session import scratch_path
 from starsmith.sources.tables import read_bronze, table_path
@@ -193,16 +193,16 @@ def join_star(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_inner_using(spark: SparkSession, root: str) -> DataFrame:
-    """Star-joined rows joined back to their repeated four-key groups, NULL-safely."""
-    keyed = join_star(spark, root).select(*FACT_COLUMNS)
-    groups = (keyed.groupBy(*FACT_KEYS).count().where(F.col("count") > 1)
-              .select(*[F.col(k).alias(f"__g_{k}") for k in FACT_KEYS], "count"))
-    cond = None
-    for k in FACT_KEYS:
-        term = F.col(k).eqNullSafe(F.col(f"__g_{k}"))
-        cond = term if cond is None else cond & term
-    return keyed.join(groups, cond, "inner").select(*FACT_KEYS, "Revenue", "Units_Sold",
-                                                     "RevPerUnit", "count")
+    """Silver rows of sales that occur in several batches, with their keys and the number of rows.
+
+    A key stands for one business id, so the sales are counted by their ids and
+    only the repeated ones get keys.
+    """
+    silver = silver_rows(read_bronze(spark, root))
+    repeated = silver.groupBy(*GRAIN).count().where(F.col("count") > 1).alias("__n")
+    rows = silver.alias("__s").join(repeated, key_condition("__s", "__n", GRAIN, null_safe=True)).select("__s.*", "__n.count")
+    dims = [(spec, upsert_dimension(None, members(silver, spec), spec)) for spec in DIMENSIONS]
+    return attach_keys(rows, dims).select(*FACT_KEYS, "Revenue", "Units_Sold", "RevPerUnit", "count")
 
 
 # -- aggregations, sorts and sets ---------------------------------------------------------------
@@ -386,6 +386,33 @@ WHERE count > 1
 """
 JOIN_INNER_USING_SQL = AUDIT_DUPLICATE_ROWS_SQL
 
+# Members of the later batches beside the keys that the early ones gave.
+_LATER_SQL = f"""
+SELECT n.Branch_ID, n.BranchName, f.first_batch, k.dim_branch_key
+FROM ({member_latest_sql("Branch_ID", "BranchName").replace("WHERE", f"WHERE batch_id > {SPLIT_BATCH} AND", 1)}) n
+JOIN (SELECT Branch_ID, min(batch_id) AS first_batch FROM carsales_bronze WHERE batch_id > {SPLIT_BATCH} GROUP BY Branch_ID) f
+  ON n.Branch_ID = f.Branch_ID
+LEFT JOIN ({member_keys_sql("Branch_ID", "dim_branch_key").replace("WHERE", f"WHERE batch_id <= {SPLIT_BATCH} AND", 1)}) k
+  ON n.Branch_ID = k.Branch_ID
+"""
+JOIN_KEY_LOOKUP_SQL = _LATER_SQL
+FILTER_NOT_NULL_SQL = _LATER_SQL + "WHERE dim_branch_key IS NOT NULL"
+FILTER_NULL_SQL = _LATER_SQL + "WHERE dim_branch_key IS NULL"
+JOIN_EXISTING_MEMBERS_SQL = FILTER_NOT_NULL_SQL
+JOIN_NEW_MEMBERS_SQL = f"SELECT Branch_ID, BranchName, first_batch FROM ({FILTER_NULL_SQL}) n"
+PROJECT_COLUMNS_SQL = f"""
+WITH early AS (SELECT * FROM carsales_bronze WHERE batch_id <= {SPLIT_BATCH})
+SELECT s.Branch_ID, k.dim_branch_key, s.Revenue, n.BranchName AS branch_name, 1 AS source_rank
+FROM carsales_bronze s
+LEFT JOIN ({member_keys_sql("Branch_ID", "dim_branch_key").replace("carsales_bronze", "early")}) k ON s.Branch_ID = k.Branch_ID
+LEFT JOIN ({member_latest_sql("Branch_ID", "BranchName").replace("carsales_bronze", "early")}) n ON s.Branch_ID = n.Branch_ID
+"""
+SURROGATE_KEYS_SQL = f"""
+SELECT k.Dealer_ID, n.DealerName, f.first_batch, k.dim_dealer_key
+FROM ({member_keys_sql("Dealer_ID", "dim_dealer_key")}) k JOIN ({member_latest_sql("Dealer_ID", "DealerName")}) n ON k.Dealer_ID = n.Dealer_ID
+JOIN (SELECT Dealer_ID, min(batch_id) AS first_batch FROM carsales_bronze GROUP BY Dealer_ID) f ON k.Dealer_ID = f.Dealer_ID
+"""
+
 # Two loads (the early batches, then the later ones) give the batch-by-batch tables.
 CREATE_OR_MERGE_SQL = _gold.DIM_BRANCH_SQL
 DIM_INCREMENTAL_SQL = _gold.DIM_BRANCH_SQL

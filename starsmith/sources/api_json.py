@@ -10,6 +10,8 @@ an optional minus sign and digits that fit a 64-bit integer, otherwise NULL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,21 +47,23 @@ def _integer(text) -> F.Column:
 def parsed_pages(responses: DataFrame) -> DataFrame:
     """Responses with the parsed page (NULL when the body is not one page object).
 
-    The reader stops at the end of a value.  In brackets the whole body has to
-    be that value, so text after the object makes it unreadable.
+    The reader stops at the end of a value and ignores what follows it.  So the
+    body is read twice, as the only item of an array and as the last value of an
+    object: text after the page could close one of them, but not both.
     """
-    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(PAGE_SCHEMA), {"mode": "PERMISSIVE"})
-    return responses.withColumn("__page", F.when(F.size(whole) == 1, F.element_at(whole, 1)))
+    items = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(PAGE_SCHEMA), {"mode": "PERMISSIVE"})
+    inner = F.from_json(F.concat(F.lit('{"page":'), F.col("body"), F.lit("}")), "page struct<next: string>", {"mode": "PERMISSIVE"})
+    return responses.withColumn("__page", F.when((F.size(items) == 1) & inner["page"].isNotNull(), F.element_at(items, 1)))
 
 
 def loadable(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("http_status") == 200) & F.col("__page.records").isNotNull())
 
 
-def records(responses: DataFrame) -> DataFrame:
-    """One row per record of every loadable response, in bronze column names."""
+def records(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record of every loadable response, in bronze column names, with its response's columns ``keep``."""
     exploded = (loadable(parsed_pages(responses))
-                .select("response_id", F.posexplode("__page.records").alias("record_no", "r")))
+                .select("response_id", *keep, F.posexplode("__page.records").alias("record_no", "r")))
     r = F.col("r")
     return exploded.select(
         "response_id",
@@ -75,6 +79,7 @@ def records(responses: DataFrame) -> DataFrame:
         r["dealer"]["name"].alias("DealerName"),
         r["product"].alias("Product_Name"),
         r["updated_at"].try_cast(T.TimestampType()).alias("updated_at"),
+        *keep,
     )
 
 

@@ -46,6 +46,12 @@ class VersionedStore:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(p)]
 
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small new file."""
+        out = self._fs.create(self._Path(path), False)
+        out.write(bytearray(text.encode()))
+        out.close()
+
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -140,12 +146,12 @@ class PartitionedVersionedStore:
         self.spark = spark
         self.partition_col = partition_col
 
-    def _current_folders(self, name: str) -> dict[str, str]:
-        """Partition folder name (``col=value``) -> path of its newest committed copy."""
+    def _current_folders(self, name: str, at_most: int | None = None) -> dict[str, str]:
+        """Partition folder name (``col=value``) -> path of its newest committed copy, up to a version."""
         store = self.versions_store
         out: dict[str, str] = {}
         committed = store._committed(name)
-        for version in sorted(committed):
+        for version in sorted(v for v in committed if at_most is None or v <= at_most):
             base = f"{store.table_dir(name)}/{committed[version]}"
             for child in store.children(base):
                 if child.startswith(f"{self.partition_col}="):
@@ -155,12 +161,17 @@ class PartitionedVersionedStore:
     def exists(self, name: str) -> bool:
         return self.versions_store.exists(name)
 
-    def read(self, name: str, values: list | None = None, schema=None) -> DataFrame | None:
+    def partitions(self, name: str) -> list[str]:
+        """The partition values that the table holds, as text."""
+        return [folder.split("=", 1)[1] for folder in self._current_folders(name)]
+
+    def read(self, name: str, values: list | None = None, schema=None, at_most: int | None = None) -> DataFrame | None:
         """The table (or the given partition values of it); None before the first load.
 
-        The partition column is not part of the result.
+        The partition column is not part of the result.  With ``at_most`` the
+        table is read as it stood after that version.
         """
-        folders = self._current_folders(name)
+        folders = self._current_folders(name, at_most)
         if not folders:
             return None
         if values is not None:

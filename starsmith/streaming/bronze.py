@@ -67,15 +67,6 @@ def silver_stream(spark: SparkSession, source: str, warehouse: str, checkpoint:
 
 # -- dimensions and fact -------------------------------------------------------------------
 
-def silver_batches(wh: Warehouse) -> list[int]:
-    """Batch ids with a silver partition (from the folder listing, no job)."""
-    out = []
-    for name in wh.gold.children(wh.silver_path):
-        if name.startswith("batch_id="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def close_batches(wh: Warehouse, final: bool = False) -> list[int]:
     """Load into gold every complete silver batch not loaded yet; return those batches.
 
@@ -83,7 +74,7 @@ def close_batches(wh: Warehouse, final: bool = False) -> list[int]:
     ``final`` says no more rows will arrive.
     """
     last, _ = wh.saved_mark()
-    present = silver_batches(wh)
+    present = wh.silver_batches()
     if not present:
         return []
     newest = present[-1]

@@ -13,6 +13,7 @@ from starsmith.operators.merge import DuplicateMergeKeys, merge_upsert
 from starsmith.plans import gold
 from starsmith.plans.load import (DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, DIMENSIONS,
                                   LoadStopped, Warehouse, load_batches, load_pending, stop_after)
+from starsmith.plans.silver import silver_rows
 from starsmith.schemas import BRONZE_SCHEMA, FACT_KEYS
 from starsmith.session import scratch_path
 from starsmith.sources.tables import SchemaMismatch, read_bronze, read_declared
@@ -82,7 +83,6 @@ def test_edge_fixture_batch_by_batch(spark):
 
 def test_edge_fixture_units_report_per_batch(spark):
     from starsmith.plans.reports import units_by_year_branch_of
-    from starsmith.plans.silver import silver_rows
     silver = silver_rows(edge_bronze(spark))
     first = [tuple(r) for r in units_by_year_branch_of(silver.where("batch_id = 1")).collect()]
     second = [tuple(r) for r in units_by_year_branch_of(silver.where("batch_id = 2")).collect()]
@@ -92,7 +92,6 @@ def test_edge_fixture_units_report_per_batch(spark):
 
 def test_duplicate_audit_is_null_safe(spark):
     from starsmith.operators.fact import attach_keys
-    from starsmith.plans.silver import silver_rows
     bronze = edge_bronze(spark)
     wh = fresh_warehouse(spark)
     load_pending(wh, bronze)
@@ -174,14 +173,23 @@ def test_gold_queries_match_reference_sql(spark, sf0001):
         assert_same_rows(getattr(gold, name)(spark, sf0001), con, sql)
 
 
-def test_distributed_keys_equal_single_task_keys(spark):
-    df = spark.range(5000).select((F.col("id") % 7).alias("first_batch"),
+@pytest.mark.parametrize("rows", [0, 1, 5000])
+def test_keys_follow_the_order(spark, rows):
+    df = spark.range(rows).select((F.col("id") % 7).alias("first_batch"),
                                   F.format_string("id%05d", (F.col("id") * 7919) % 5000).alias("bk"))
-    single = consecutive_keys(df, ["first_batch", "bk"], "k", 10)
-    spread = consecutive_keys(df, ["first_batch", "bk"], "k", 10, single_task_limit=0,
-                              rows_per_partition=600)
-    assert sorted(map(tuple, single.collect())) == sorted(map(tuple, spread.collect()))
-    assert sorted(r.k for r in spread.collect()) == list(range(11, 5011))
+    keyed = sorted(map(tuple, consecutive_keys(df, ["first_batch", "bk"], "k", 10).collect()))
+    assert [k for _, _, k in keyed] == list(range(11, 11 + rows))
+
+
+def test_a_stopped_silver_write_leaves_the_batch_readable(spark):
+    wh = fresh_warehouse(spark)
+    rows = silver_rows(edge_bronze(spark))
+    wh.write_silver(rows)
+    failing = rows.where("batch_id = 2").withColumn("Revenue", F.when(F.col("Branch_ID") == "B2", F.raise_error("stopped")).otherwise(F.col("Revenue")).cast("long"))
+    with pytest.raises(Exception, match="stopped"):
+        wh.write_silver(failing)
+    assert sorted(spark_rows(wh.silver()), key=str) == sorted(spark_rows(rows), key=str)
+    assert wh.silver_batches() == [1, 2]
 
 
 def test_merge_rejects_repeated_source_keys(spark):

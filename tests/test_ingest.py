@@ -106,6 +106,7 @@ def test_csv_edge_lines(spark):
         ("f.csv", 5, 'B1,D1,Aur-M1,"1,234",2,T1,1,3,2021,North,Ridge,Aurora\r'),
         ("f.csv", 6, "B1,D1,Aur-M1,100,2,T1,1,3,2021,North,Ridge\r"),
         ("f.csv", 7, 'B1,D1,Aur-M1,100,2,T1,1,3,2021,North,"Ridge'),
+        ("f.csv", 9, 'B1,D1,Aur-M1,"12\r",2,T1,1,3,2021,North,Ridge,Aurora'),
         ("f.csv", 8, ",D2,,-5,,T2,31,12,99999999999,,,\r"),
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
@@ -117,6 +118,7 @@ def test_csv_edge_lines(spark):
     assert classified[5].reason == "bad_number"
     assert classified[6].reason == "field_count"
     assert classified[7].reason == "unterminated_quote"
+    assert classified[9].reason == "bad_number"  # a line end is no part of a number
     assert classified[8].reason == "bad_number"  # the year does not fit an INT
 
 
@@ -194,8 +196,9 @@ def test_api_text_after_the_object_and_line_ends(spark):
     # Invented bodies: the second has text after its object, the third a line end after a number.
     record = '{"records": [{"revenue": "%s"}]}'
     responses = spark.createDataFrame(
-        [(1, 200, record % "12"), (2, 200, record % "12" + " trailing"), (3, 200, record % r"12\n"), (4, 200, record % "1" + ", " + record % "2")],
+        [(1, 200, record % "12"), (2, 200, record % "12" + " trailing"), (3, 200, record % r"12\n"), (4, 200, record % "1" + ", " + record % "2"),
+         *((k, 200, record % "12" + after) for k, after in enumerate([" ]", "] more", "}", ', "page": 1', "] }", "\n"], 5))],
         "response_id long, http_status int, body string")
     found = {r["response_id"]: r["Revenue"] for r in api_json.records(responses).collect()}
-    assert found == {1: 12, 3: None}
-    assert {r["response_id"] for r in api_json.quarantined(responses).collect()} == {2, 4}
+    assert found == {1: 12, 3: None, 10: 12}
+    assert {r["response_id"] for r in api_json.quarantined(responses).collect()} == {2, 4, 5, 6, 7, 8, 9}

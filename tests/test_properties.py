@@ -66,8 +66,5 @@ def test_consecutive_keys_do_not_depend_on_partitioning(spark, ids, start, parts
     df = spark.createDataFrame([(i % 3, x) for i, x in enumerate(ids)], "fb int, id string")
     want = {x: start + n + 1 for n, (_, x) in enumerate(sorted(
         ((i % 3, x) for i, x in enumerate(ids)), key=lambda t: (t[0], t[1].encode("utf-8"))))}
-    for spread in (False, True):
-        keyed = consecutive_keys(df.repartition(parts), ["fb", "id"], "k", start,
-                                 single_task_limit=0 if spread else 10**6,
-                                 rows_per_partition=5)
-        assert {r.id: r.k for r in keyed.collect()} == want
+    keyed = consecutive_keys(df.repartition(parts), ["fb", "id"], "k", start)
+    assert {r.id: r.k for r in keyed.collect()} == want

@@ -6,7 +6,6 @@ import pytest
 
 from oracle import assert_same_rows, duck
 from starsmith.plans import steps
-from starsmith.sources.tables import read_bronze
 
 def _own_step(name):
     fn = getattr(steps, name, None)
@@ -29,24 +28,7 @@ def test_step_matches_reference_sql(spark, root, name):
     assert_same_rows(df, duck(root), getattr(steps, name.upper() + "_SQL"))
 
 
-def test_every_step_runs(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
-    for name in ["project_columns", "filter_not_null", "filter_null",
-                 "join_key_lookup", "join_existing_members", "join_new_members",
-                 "surrogate_keys"]:
-        assert getattr(steps, name)(spark, root).count() >= 0
-
-
-def test_lookup_filters_split_members(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
-    found = steps.join_key_lookup(spark, root).count()
-    assert found == steps.filter_not_null(spark, root).count() + steps.filter_null(spark, root).count()
-    assert steps.join_new_members(spark, root).count() == steps.filter_null(spark, root).count()
-
-
-def test_surrogate_keys_are_consecutive(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
-    rows = steps.surrogate_keys(spark, root).select("dim_dealer_key", "Dealer_ID").collect()
-    dealers = read_bronze(spark, root).where("Dealer_ID is not null").select("Dealer_ID").distinct().count()
-    assert sorted(r["dim_dealer_key"] for r in rows) == list(range(1, dealers + 1))
-    assert len({r["Dealer_ID"] for r in rows}) == dealers
+def test_rows_are_sorted(spark, root):
+    """Rows that tie in year and units may come in any order."""
+    found = [(r["Year"], r["Total_Units"]) for r in steps.sort_mixed(spark, root).collect()]
+    assert found == [(r[0], r[2]) for r in duck(root).execute(steps.SORT_MIXED_SQL).fetchall()]

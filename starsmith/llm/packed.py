@@ -11,7 +11,7 @@ def deal(keys: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> pa.R
     bucket = ((keys & np.uint64(0xFFFFFFFF)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     found, first = np.unique(bucket[order], return_index=True)
-    ends = [*first[1:], len(order)]
+    ends = [*first[1:], len(order)][:len(first)]
     arrays = [pa.array(found, pa.int32())]
     for values in columns.values():
         values = values[order]

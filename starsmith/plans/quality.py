@@ -357,7 +357,8 @@ def fact_duplicate_grain_audit(spark: SparkSession, root: str) -> DataFrame:
     bronze = read_bronze(spark, root)
     repeated = bronze.groupBy(*GRAIN).count().where(F.col("count") > 1).alias("__n")
     rows = bronze.alias("__b").join(repeated, key_condition("__b", "__n", GRAIN, null_safe=True)).select("__b.*", "__n.count")
-    dims = [(spec, build_dimension(bronze, spec)) for spec in DIMENSIONS]
+    sales = enrich_sales(bronze)
+    dims = [(spec, build_dimension(sales, spec)) for spec in DIMENSIONS]
     return attach_keys(rows, dims).select(*FACT_KEYS, "Revenue", "Units_Sold", rev_per_unit().alias("RevPerUnit"), "count")
 
 

@@ -9,7 +9,8 @@ loaded into gold (:meth:`starsmith.plans.load.Warehouse.save_mark` runs last).
 
 A row that lands late with a time stamp at or below the saved mark is missed by
 a plain watermark load; the look-back variant re-reads a window before the
-mark, and :func:`late_rows` reports such rows.
+mark, :func:`late_rows` reports such rows, and :func:`lookback_costs` says what
+each length of the window would miss and read again.
 """
 
 from __future__ import annotations
@@ -148,3 +149,54 @@ pm AS (SELECT batch_id, max(m) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PR
 SELECT b.Branch_ID, b.Dealer_ID, b.Model_ID, b.Date_ID, b.batch_id, b.updated_at, pm.prior_mark
 FROM carsales_bronze b JOIN pm ON b.batch_id = pm.batch_id WHERE b.updated_at <= pm.prior_mark
 """
+
+
+DAY = 86_400_000_000  # microseconds
+
+
+def lookback_costs(bronze: DataFrame) -> DataFrame:
+    """Per look-back in whole days what loads by change time would still miss and read again.
+
+    One load runs after each batch and takes what lies after its mark less the
+    look-back; the first takes everything.  The days run from 0 to the fewest that
+    miss nothing.  A row meets only the loads whose look-back can reach its day, so
+    the work grows with what would be read again, not with rows times loads.
+    """
+    spark = bronze.sparkSession
+    micros = F.unix_micros("updated_at")
+    marks = prior_marks(bronze).where("prior_mark is not null").select("batch_id", F.unix_micros("prior_mark").alias("mark"))
+    rows = bronze.groupBy("batch_id", micros.alias("changed")).agg(F.count(F.lit(1)).alias("rows"))
+    # A late row is missed by every look-back of at most this many whole days.
+    late = (rows.join(marks, "batch_id").where("changed <= mark")
+            .groupBy(F.floor((F.col("mark") - F.col("changed")) / F.lit(DAY)).cast("int").alias("days")).agg(F.sum("rows").alias("missed")).checkpoint())
+    longest = late.agg(F.max("days")).first()[0]
+    last = 0 if longest is None else longest + 1
+    day = F.floor(F.col("mark") / F.lit(DAY))
+    reach = marks.select(F.col("batch_id").alias("load"), "mark", F.explode(F.sequence(day - last, day)).alias("day"))
+    # The fewest days with which a later load reads the row again.
+    needed = F.floor((F.col("mark") - F.col("changed")) / F.lit(DAY)).cast("int") + 1
+    again = (rows.withColumn("day", F.floor(F.col("changed") / F.lit(DAY))).join(reach, "day").where("load > batch_id")
+             .groupBy(needed.alias("days")).agg(F.sum("rows").alias("reread")))
+    by_days = Window.orderBy("days")
+    days = spark.range(last + 1).select(F.col("id").cast("int").alias("days"))
+    found = days.join(late, "days", "left").join(again, "days", "left").coalesce(1)  # one row a day
+    return found.select(
+        F.col("days").alias("lookback_days"),
+        F.coalesce(F.sum("missed").over(by_days.rowsBetween(0, Window.unboundedFollowing)), F.lit(0)).alias("missed"),
+        F.coalesce(F.sum("reread").over(by_days.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)).alias("reread"))
+
+
+def lookback_choice(spark: SparkSession, root: str) -> DataFrame:
+    """What each look-back would miss and read again, to choose the one for :func:`watermark_lookback_extract`."""
+    return lookback_costs(read_bronze(spark, root))
+
+
+LOOKBACK_CHOICE_SQL = """
+WITH pb AS (SELECT batch_id, max(updated_at) AS m FROM carsales_bronze GROUP BY batch_id),
+pm AS (SELECT batch_id, max(m) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM pb),
+late AS (SELECT mark - updated_at AS behind FROM carsales_bronze JOIN pm USING (batch_id) WHERE updated_at <= mark),
+days AS (SELECT d FROM range(10000) r(d) WHERE d = 0 OR EXISTS (SELECT 1 FROM late WHERE behind >= to_days(CAST(d - 1 AS INTEGER))))
+SELECT CAST(d AS INTEGER) AS lookback_days, (SELECT count(*) FROM late WHERE behind >= to_days(CAST(d AS INTEGER))) AS missed,
+       (SELECT count(*) FROM carsales_bronze b JOIN pm ON pm.batch_id > b.batch_id AND b.updated_at > pm.mark - to_days(CAST(d AS INTEGER))) AS reread
+FROM days
+"""

@@ -10,8 +10,10 @@ an optional minus sign and digits that fit a 64-bit integer, otherwise NULL.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,3 +109,58 @@ def refetched(responses: DataFrame) -> DataFrame:
     return (ok.join(groups, on="body", how="inner")
             .where(F.col("response_id") != F.col("first_response_id"))
             .select("response_id", "first_response_id", "copies"))
+
+
+_TYPES = {str: "string", bool: "boolean", float: "number", type(None): "null", dict: "object", list: "array"}
+
+
+def _fields(record: dict) -> set[tuple[str, str]]:
+    """Each field of a record with its type; names inside an object follow its own name and a dot."""
+    found, open_objects = set(), [("", record)]
+    while open_objects:
+        before, value = open_objects.pop()
+        for name, inner in value.items():
+            found.add((before + name, _TYPES[type(inner)]))
+            if isinstance(inner, dict):
+                open_objects.append((f"{before}{name}.", inner))
+    return found
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _page_records(body: str) -> list[dict]:
+    """The objects in a page's ``records``; none when the body is not such a page."""
+    try:
+        page = json.loads(body, parse_int=float, parse_constant=_no_constant)
+    except (ValueError, RecursionError):  # broken, or nested deeper than any page
+        return []
+    records = page.get("records") if isinstance(page, dict) else None
+    return [r for r in records if isinstance(r, dict)] if isinstance(records, list) else []
+
+
+def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        seen: dict[tuple[str, str], list] = {}
+        for body, fetched in zip(batch.column("body").to_pylist(), batch.column("fetched_at").to_pylist(), strict=True):
+            for record in _page_records(body or ""):
+                for field in _fields(record):
+                    count, first, last = seen.get(field, (0, fetched, fetched))
+                    seen[field] = [count + 1, min(first, fetched), max(last, fetched)]
+        rows = [(*field, *numbers) for field, numbers in seen.items()]
+        columns = list(zip(*rows, strict=True)) or [()] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
+                                         ["field", "type", "records", "first", "last"])
+
+
+def field_types(responses: DataFrame) -> DataFrame:
+    """Every field and value type that the records of successful responses carry, how many do, and since when.
+
+    Fields are not known beforehand, so bodies are parsed in Arrow batches; only one
+    row per field, type and batch is shuffled.
+    """
+    pages = responses.where("http_status = 200").select("body", F.unix_micros("fetched_at").alias("fetched_at"))
+    found = pages.mapInArrow(_count_fields, "field string, type string, records long, first long, last long")
+    return found.groupBy("field", "type").agg(F.sum("records").alias("records"), F.timestamp_micros(F.min("first")).alias("first_fetched"),
+                                              F.timestamp_micros(F.max("last")).alias("last_fetched"))

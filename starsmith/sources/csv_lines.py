@@ -19,10 +19,10 @@ be read in one piece.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.schemas import SALE_FIELDS
+from starsmith.schemas import SALE_COLUMNS, SALE_FIELDS
 
 BOM = "\ufeff"  # byte-order mark
 N_FIELDS = len(SALE_FIELDS)
@@ -43,15 +43,32 @@ aggregate(
   acc -> acc.f)
 """
 _INTEGER = r"\A-?[0-9]+\z"
+_GROUPED = r"\A-?[0-9]{1,3}(,[0-9]{3})+\z"
+_NOT_GIVEN = r"(?i)\An/a\z"
+_ORDINAL = r"(?i)(?<=[0-9])(st|nd|rd|th)\z"
+NUMBERS = [name for name, dtype in SALE_FIELDS if dtype.typeName() in ("long", "integer")]
 
 KIND_HEADER, KIND_BLANK, KIND_VALID, KIND_INVALID = "header", "blank", "valid", "invalid"
 
 
+def _typed(fields: str) -> tuple[dict[str, Column], Column]:
+    """The sale columns from an array of field texts, and whether any number among them is bad."""
+    typed, bad = {}, F.lit(False)
+    for i, (name, dtype) in enumerate(SALE_FIELDS):
+        text = F.col(fields).getItem(i)
+        typed[name] = text
+        if name in NUMBERS:
+            typed[name] = F.when(text.rlike(_INTEGER), text.try_cast(dtype))
+            bad = bad | (text.isNotNull() & typed[name].isNull())
+    return typed, bad
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its kind, the invalid reason, and its typed fields when valid.
 
     Output columns: file_name, line_no, line (as stored), kind, reason,
-    has_bom, has_cr, then the twelve sale columns (NULL unless valid).
+    has_bom, has_cr, the twelve sale columns (NULL unless valid), then the
+    fields' texts.
     """
     df = lines.select("file_name", "line_no", "line")
     df = df.withColumn("has_cr", F.col("line").endswith("\r"))
@@ -78,18 +95,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     # One expression unquotes every field; later columns refer to its result,
     # so no per-field expression is repeated in the generated code.
     df = df.select("*", F.inline(F.array(F.struct(F.transform("__parts", unquote).alias("__u")))))
-    typed, bad_numbers = {}, []
-    for i, (name, dtype) in enumerate(SALE_FIELDS):
-        text = F.col("__u").getItem(i)
-        if dtype.typeName() in ("long", "integer"):
-            value = F.when(text.rlike(_INTEGER), text.try_cast(dtype))
-            bad_numbers.append(text.isNotNull() & value.isNull())
-            typed[name] = value
-        else:
-            typed[name] = text
-    any_bad = bad_numbers[0]
-    for b in bad_numbers[1:]:
-        any_bad = any_bad | b
+    typed, any_bad = _typed("__u")
     df = df.withColumn("__bad", F.when(F.size("__parts") == N_FIELDS, any_bad)
                        .otherwise(F.lit(False)))
 
@@ -105,7 +111,23 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     df = df.withColumn("reason", F.when(F.col("kind") == KIND_INVALID, reason))
     is_valid = F.col("kind") == KIND_VALID
     return df.select("file_name", "line_no", "line", "kind", "reason", "has_bom", "has_cr",
-                     *[F.when(is_valid, typed[name]).alias(name) for name, _ in SALE_FIELDS])
+                     *[F.when(is_valid, typed[name]).alias(name) for name, _ in SALE_FIELDS], F.col("__u").alias("fields"))
+
+
+def repaired(invalid: DataFrame) -> DataFrame:
+    """Invalid lines whose numbers are merely written differently, with their sale columns filled.
+
+    Commas leave numbers grouped in threes, ``n/a`` becomes NULL and a day loses its
+    ordinal ending.  A line that is still invalid then is not returned.
+    """
+    def repair(text: Column, at: Column) -> Column:
+        number = F.when(text.rlike(_GROUPED), F.replace(text, F.lit(","), F.lit(""))).when(~text.rlike(_NOT_GIVEN), text)
+        number = F.when(at == SALE_COLUMNS.index("Day"), F.regexp_replace(number, _ORDINAL, "")).otherwise(number)
+        return F.when(at.isin([SALE_COLUMNS.index(name) for name in NUMBERS]), number).otherwise(text)
+
+    lines = invalid.where("reason = 'bad_number'").select("file_name", "line_no", "line", F.inline(F.array(F.struct(F.transform("fields", repair).alias("fields")))))
+    typed, bad = _typed("fields")
+    return lines.where(~bad).select("file_name", "line_no", "line", *[typed[name].alias(name) for name in SALE_COLUMNS])
 
 
 def valid_rows(classified: DataFrame) -> DataFrame:

@@ -17,12 +17,15 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 # A version folder: ``v<8 digits>``, with an attempt suffix when several runs
 # may write the same version number.
 _VERSION = re.compile(r"^v(\d{8})(?:-[0-9a-f]+)?$")
+# In a version's folder, says that a partition is gone since this version.
+_REMOVED = "_removed."
 
 
 class VersionedStore:
@@ -102,9 +105,11 @@ class VersionedStore:
         return self.spark.read.parquet(f"{self.table_dir(name)}/{committed[v]}")
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-              version: int | None = None) -> int:
+              version: int | None = None, notes: Sequence[str] = ()) -> int:
         """Write ``df`` as the next version of ``name`` (or as ``version``); return its number.
 
+        ``notes`` are names of empty files that are committed with the version.
+
         Numbers never repeat: a folder left by a stopped write is skipped too.
         With an explicit ``version`` that is already committed nothing is
         written: a replayed step that computes the same version is a no-op.
@@ -122,7 +127,9 @@ class VersionedStore:
             # pieces and splits skewed ones, so each partition gets a few
             # right-sized files instead of one file per task.
             df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("errorifexists")
+        for note in notes:
+            self.write_text(f"{self.table_dir(name)}/{folder}/{note}", "")
+        writer = df.write.mode("append" if notes else "errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_dir(name)}/{folder}")
@@ -153,9 +160,11 @@ class PartitionedVersionedStore:
         committed = store._committed(name)
         for version in sorted(v for v in committed if at_most is None or v <= at_most):
             base = f"{store.table_dir(name)}/{committed[version]}"
-            for child in store.children(base):
+            for child in sorted(store.children(base), key=lambda c: not c.startswith(_REMOVED)):  # removals first
                 if child.startswith(f"{self.partition_col}="):
                     out[child] = f"{base}/{child}"
+                elif child.startswith(_REMOVED):
+                    out.pop(child.removeprefix(_REMOVED), None)
         return out
 
     def exists(self, name: str) -> bool:
@@ -184,10 +193,22 @@ class PartitionedVersionedStore:
             reader = reader.schema(schema)
         return reader.parquet(*sorted(folders.values()))
 
+    def read_changed(self, name: str, since: int | None, at_most: int | None = None) -> tuple[DataFrame | None, DataFrame | None]:
+        """The partitions written or removed after version ``since`` (up to ``at_most``): as they are now, and as they were then."""
+        now = self._current_folders(name, at_most)
+        then = {} if since is None else self._current_folders(name, since)
+        changed = [k for k in {*now, *then} if now.get(k) != then.get(k)]
+        paths = [sorted(folders[k] for k in changed if k in folders) for folders in (now, then)]
+        return tuple(self.spark.read.parquet(*p) if p else None for p in paths)
+
     def _folder_name(self, value) -> str:
         text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
         return f"{self.partition_col}={text}"
 
-    def write(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` (holding the partition column) as a new version of its partitions."""
-        return self.versions_store.write(name, df, partition_by=[self.partition_col])
+    def write(self, name: str, df: DataFrame, removed: Sequence = ()) -> int:
+        """Write ``df`` (holding the partition column) as a new version of its partitions.
+
+        The partition values in ``removed`` leave the table with the same commit,
+        unless ``df`` has new rows for them; earlier versions still hold them.
+        """
+        return self.versions_store.write(name, df, partition_by=[self.partition_col], notes=[_REMOVED + self._folder_name(v) for v in removed])

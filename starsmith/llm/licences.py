@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from starsmith.llm.words import flat_texts, hash_runs, hash_words, text_slices
 
-WINDOW_SIZES = 24  # window lengths tried for a template: all for short ones, evenly spaced for long ones
-
 # Short notices by which texts name their licence.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -55,10 +53,13 @@ def _bigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return hash_runs(words, 2), np.where(np.arange(len(text)) < end, text, -1), line, end
 
 
-def _close_windows(grams: np.ndarray, known: np.ndarray, lengths: np.ndarray, size: int, dice: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """First and end bigram, distinct bigrams in common and coefficient of all windows that reach ``dice``.
+def _best_windows(grams: np.ndarray, known: np.ndarray, least: int, most: int, size: int, dice: float) -> tuple[np.ndarray, ...]:
+    """Start, end, worth and coefficient of the best window at every start that has one reaching ``dice``.
 
-    ``known`` marks the bigrams that the template has, ``size`` is its number of distinct ones.
+    ``known`` marks the bigrams that the template has, ``size`` is its number of distinct
+    ones.  A window is worth what it has in common beyond what ``dice`` asks for.  All
+    lengths from ``least`` to ``most`` count; of equal windows the shortest is best.  One
+    more bigram adds at most ``2 - dice``, so lengths that can't better any start are passed over.
     """
     at = np.arange(len(grams))
     order = np.argsort(grams, kind="stable")
@@ -66,20 +67,26 @@ def _close_windows(grams: np.ndarray, known: np.ndarray, lengths: np.ndarray, si
     after = np.zeros(len(grams), np.int64)  # the first window start for which a bigram is not a repetition
     after[order[1:][same]] = order[:-1][same] + 1
     gone = np.cumsum(known) - known
-    for length in lengths.tolist():
+    best, score, end = np.full(len(at), -2e-9), np.zeros(len(at)), np.zeros(len(at), np.int64)
+    length = least
+    while length <= most:
         low = np.maximum(after, at - length + 1)
         distinct = np.cumsum(np.bincount(low, minlength=len(at))) - at
         common = np.cumsum(np.bincount(low[known], minlength=len(at))) - gone
-        score = 2 * common / (distinct + size)
-        near = np.flatnonzero(score >= dice)
-        yield near, np.minimum(near + length, len(at)), common[near], score[near]
+        worth = 2 * common - dice * (distinct + size)
+        better = np.flatnonzero(worth > best + 1e-9)
+        best[better], end[better] = worth[better], np.minimum(better + length, len(at))
+        score[better] = 2 * common[better] / (distinct[better] + size)
+        length += max(1, int((best - worth).min() / (2 - dice) - 1e-6) + 1)
+    found = np.flatnonzero(end)
+    return found, end[found], best[found], score[found]
 
 
 def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None, dice: float = 0.8) -> DataFrame:
     """Licences that texts hold or name: doc_id, line (from 0) of the first word, licence and dice.
 
     Each template (``templates()`` unless ``notices`` are given) is compared with
-    windows of about its own length at every word of a text, across lines.  Case,
+    windows of every length that can reach ``dice`` at every word of a text, across lines.  Case,
     spacing and punctuation don't count.  Windows are compared only where enough
     of the template's bigrams lie close together for the coefficient.  Of
     overlapping windows the one with the most in common beyond what ``dice``
@@ -95,8 +102,6 @@ def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
     sizes = np.array(list(map(len, sets)), np.int64)
     least = np.maximum(1, np.ceil(sizes * dice / (2 - dice) - 1e-9).astype(np.int64))  # bigrams in common that sizes ask for
     most = np.array([int(len(r) * (2 - dice) / dice + 1e-9) for r in runs], np.int64)
-    lengths = [np.unique(np.append(np.linspace(a, b, min(WINDOW_SIZES, b - a + 1)).round().astype(np.int64), len(r)))
-               for a, b, r in zip(least.tolist(), most.tolist(), runs, strict=True)]
     names = np.unique([name for name, _ in notices], return_inverse=True)[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,8 +125,8 @@ def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
                 close = []
                 for k, lo, hi in zip(whose[new].tolist(), start[new].tolist(), stop[np.append(new[1:], len(start)) - 1].tolist() if len(new) else [], strict=True):
                     part = found[lo:hi]
-                    for a, b, common, score in _close_windows(part, np.isin(part, sets[k]), lengths[k], int(sizes[k]), dice):
-                        close.append(np.stack([a + lo, b + lo, np.full(len(a), k), 2 * common * (1 - dice / score), score]))
+                    a, b, worth, score = _best_windows(part, np.isin(part, sets[k]), int(least[k]), int(most[k]), int(sizes[k]), dice)
+                    close.append(np.stack([a + lo, b + lo, np.full(len(a), k), worth, score]))
                 a, b, k, beyond, score = np.concatenate(close, axis=1) if close else np.zeros((5, 0))
                 a, b, k = (x.astype(np.int64) for x in (a, b, k))
                 taken, kept = bytearray(len(found)), []

@@ -45,6 +45,16 @@ def _branch_dims(spark: SparkSession, root: str):
     return target, members(later, DIM_BRANCH)
 
 
+def _all_dims(bronze: DataFrame) -> list:
+    """Every dimension, built from the landed rows.
+
+    A member's latest row and first batch are the same in silver, which would have
+    to be deduped again for each dimension.
+    """
+    sales = enrich_sales(bronze)
+    return [(spec, upsert_dimension(None, members(sales, spec), spec)) for spec in DIMENSIONS]
+
+
 # -- scans and sinks ---------------------------------------------------------------------
 
 def scan_parquet(spark: SparkSession, root: str) -> DataFrame:
@@ -107,8 +117,7 @@ def merge_upsert_single(spark: SparkSession, root: str) -> DataFrame:
 def merge_upsert_composite(spark: SparkSession, root: str) -> DataFrame:
     """The early batches' fact upserted NULL-safely on the four keys with the later batches'."""
     early, later = _split(spark, root)
-    sales = enrich_sales(read_bronze(spark, root))
-    dims = [(spec, upsert_dimension(None, members(sales, spec), spec)) for spec in DIMENSIONS]
+    dims = _all_dims(read_bronze(spark, root))
     target = fact_rows(current_sales(early), dims)
     source = fact_rows(current_sales(later), dims)
     return merge_upsert(target, source, FACT_KEYS)
@@ -187,9 +196,8 @@ def join_new_members(spark: SparkSession, root: str) -> DataFrame:
 
 def join_star(spark: SparkSession, root: str) -> DataFrame:
     """Every silver row with its four surrogate keys; unmatched ids keep NULL keys."""
-    silver = silver_rows(read_bronze(spark, root))
-    dims = [(spec, upsert_dimension(None, members(silver, spec), spec)) for spec in DIMENSIONS]
-    return attach_keys(silver, dims)
+    bronze = read_bronze(spark, root)
+    return attach_keys(silver_rows(bronze), _all_dims(bronze))
 
 
 def join_inner_using(spark: SparkSession, root: str) -> DataFrame:

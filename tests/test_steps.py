@@ -32,3 +32,15 @@ def test_rows_are_sorted(spark, root):
     """Rows that tie in year and units may come in any order."""
     found = [(r["Year"], r["Total_Units"]) for r in steps.sort_mixed(spark, root).collect()]
     assert found == [(r[0], r[2]) for r in duck(root).execute(steps.SORT_MIXED_SQL).fetchall()]
+
+
+@pytest.mark.parametrize("name", ["join_star"])
+def test_dimensions_take_the_landed_rows(spark, data_dir, monkeypatch, name):
+    """Silver's dedupe shuffles whole rows, so the four dimensions must not repeat it."""
+    plans = []
+    upsert = steps.upsert_dimension
+    monkeypatch.setattr(steps, "upsert_dimension", lambda current, incoming, spec: (
+        plans.append(incoming._jdf.queryExecution().toString()), upsert(current, incoming, spec))[1])
+    getattr(steps, name)(spark, f"{data_dir}/odd")
+    assert len(plans) == 4
+    assert not any("Window" in plan for plan in plans)

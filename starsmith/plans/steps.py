@@ -206,11 +206,11 @@ def join_inner_using(spark: SparkSession, root: str) -> DataFrame:
     A key stands for one business id, so the sales are counted by their ids and
     only the repeated ones get keys.
     """
-    silver = silver_rows(read_bronze(spark, root))
+    bronze = read_bronze(spark, root)
+    silver = silver_rows(bronze)
     repeated = silver.groupBy(*GRAIN).count().where(F.col("count") > 1).alias("__n")
     rows = silver.alias("__s").join(repeated, key_condition("__s", "__n", GRAIN, null_safe=True)).select("__s.*", "__n.count")
-    dims = [(spec, upsert_dimension(None, members(silver, spec), spec)) for spec in DIMENSIONS]
-    return attach_keys(rows, dims).select(*FACT_KEYS, "Revenue", "Units_Sold", "RevPerUnit", "count")
+    return attach_keys(rows, _all_dims(bronze)).select(*FACT_KEYS, "Revenue", "Units_Sold", "RevPerUnit", "count")
 
 
 # -- aggregations, sorts and sets ---------------------------------------------------------------

@@ -34,7 +34,7 @@ def test_rows_are_sorted(spark, root):
     assert found == [(r[0], r[2]) for r in duck(root).execute(steps.SORT_MIXED_SQL).fetchall()]
 
 
-@pytest.mark.parametrize("name", ["join_star", "fact_sales", "audit_repeated_key", "join_inner_using"])
+@pytest.mark.parametrize("name", ["join_star", "fact_sales", "audit_repeated_key", "join_inner_using", "audit_duplicate_rows"])
 def test_dimensions_take_the_landed_rows(spark, data_dir, monkeypatch, name):
     """Silver's dedupe shuffles whole rows, so the four dimensions must not repeat it."""
     plans = []

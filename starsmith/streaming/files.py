@@ -20,6 +20,7 @@ from starsmith.sources.store import VersionedStore
 
 VALID_PREFIX = "csv_rows_epoch_"
 QUARANTINE_PREFIX = "csv_quarantine_epoch_"
+BYTES_PER_TRIGGER = 1 << 30
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
@@ -31,11 +32,17 @@ def _qualified(spark: SparkSession, path: str) -> str:
 
 def read_csv_file_stream(spark: SparkSession, landing: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """One row per line of every new file: file_name (relative to ``landing``), line_no, line."""
+    """One row per line of every new file: file_name (relative to ``landing``), line_no, line.
+
+    A micro-batch takes ``BYTES_PER_TRIGGER`` of files, so many small uploads don't
+    make many micro-batches; a number of files can be set instead.
+    """
     reader = (spark.readStream.format("text").option("wholetext", "true")
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BYTES_PER_TRIGGER))
     prefix = _qualified(spark, landing)
     files = reader.load(landing).select(
         F.url_decode(F.col("_metadata.file_path")).alias("__path"), F.col("value"))

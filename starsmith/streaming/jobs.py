@@ -117,8 +117,8 @@ def ingest_new_files_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = scratch_path(spark, "csv-stream")
     landing, out, ckpt = f"{base}/landing", f"{base}/landed", f"{base}/checkpoint"
     write_upload_files(lines.where(F.col("file_name").isin(list(first))), landing)
-    file_streams.csv_file_stream(spark, landing, out, ckpt, 4).awaitTermination()
+    file_streams.csv_file_stream(spark, landing, out, ckpt).awaitTermination()
     write_upload_files(lines.where(~F.col("file_name").isin(list(first))), landing)
-    file_streams.csv_file_stream(spark, landing, out, ckpt, 4).awaitTermination()
-    file_streams.csv_file_stream(spark, landing, out, ckpt, 4).awaitTermination()
+    file_streams.csv_file_stream(spark, landing, out, ckpt).awaitTermination()
+    file_streams.csv_file_stream(spark, landing, out, ckpt).awaitTermination()
     return file_streams.landed_rows(spark, out)

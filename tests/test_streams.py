@@ -22,7 +22,7 @@ from starsmith.session import scratch_path
 from starsmith.sources.store import VersionedStore
 from starsmith.sources.tables import read_bronze
 from starsmith.streaming import bronze as streams
-from starsmith.streaming import jobs
+from starsmith.streaming import files, jobs
 
 BATCHES = 5
 
@@ -96,3 +96,16 @@ def test_late_alert_stream_equals_report(spark, landed):
     ("stream_fact_upsert", gold.FACT_SALES_UPSERT_SQL), ("stream_late_row_alerts", watermark.LATE_ROWS_REPORT_SQL)])
 def test_stream_jobs_match_reference_sql(spark, sf0001, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf0001), duck(sf0001), sql)
+
+
+def test_many_small_uploads_share_a_micro_batch(spark):
+    """File names and lines are made up for the test."""
+    base = scratch_path(spark, "uploads-test")
+    lines = spark.createDataFrame([(f"inbound/2021/01/f{k:02}.csv", n, line) for k in range(20)
+                                   for n, line in enumerate(["header", f"B1,D1,M-{k},10,1,DT1,1,1,2021,Branch,Dealer,Product"], 1)],
+                                  "file_name string, line_no long, line string")
+    jobs.write_upload_files(lines, f"{base}/landing")
+    query = files.csv_file_stream(spark, f"{base}/landing", f"{base}/landed", f"{base}/checkpoint")
+    query.awaitTermination()
+    assert files.landed_rows(spark, f"{base}/landed").count() == 20
+    assert query.lastProgress["batchId"] == 0

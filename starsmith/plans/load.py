@@ -28,19 +28,18 @@ from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starsmith.functions.columns import latest_first
 from starsmith.operators.dedupe import first_per_group
 from starsmith.operators.dimension import FIRST_BATCH, DimensionSpec, members, upsert_dimension
 from starsmith.operators.fact import fact_rows
-from starsmith.operators.merge import DuplicateMergeKeys, key_condition, merge_upsert
+from starsmith.operators.merge import DuplicateMergeKeys, merge_upsert
 from starsmith.plans.run_log import Attempt, RunLog
 from starsmith.plans.silver import silver_rows
-from starsmith.schemas import (BRONZE_COLUMNS, FACT_COLUMNS, FACT_KEYS, GRAIN, SILVER_COLUMNS,
-                               SILVER_SCHEMA)
+from starsmith.schemas import (BRONZE_COLUMNS, FACT_COLUMNS, FACT_KEYS, FACT_MEASURES, GRAIN,
+                               SILVER_COLUMNS, SILVER_SCHEMA)
 from starsmith.sources.store import PartitionedVersionedStore, VersionedStore
 
 DIM_BRANCH = DimensionSpec("dim_branch", "Branch_ID", ("BranchName",), "dim_branch_key")
@@ -229,18 +228,12 @@ class Warehouse:
 
 
 def _fact_source_check(facts: DataFrame, current: DataFrame | None) -> tuple[int, int]:
-    """(largest number of source rows sharing a key tuple, rows the merge inserts), one job."""
-    per_key = facts.groupBy(*FACT_KEYS).agg(F.count(F.lit(1)).alias("__n"))
-    if current is None:
-        row = per_key.agg(F.max("__n"), F.sum("__n")).first()
-        return int(row[0] or 0), int(row[1] or 0)
-    hit = current.select(*FACT_KEYS).withColumn("__m", F.lit(1))
-    cond = None
-    for k in FACT_KEYS:
-        term = per_key[k].eqNullSafe(hit[k])
-        cond = term if cond is None else cond & term
-    row = (per_key.join(hit, cond, "left")
-           .agg(F.max("__n"), F.sum(F.when(F.col("__m").isNull(), F.col("__n")))).first())
+    """(largest number of source rows sharing a key tuple, rows the merge inserts), one job and one shuffle of keys."""
+    keys = facts.select(*FACT_KEYS, F.lit(1).alias("__n"), F.lit(0).alias("__m"))
+    if current is not None:
+        keys = keys.unionByName(current.select(*FACT_KEYS, F.lit(0).alias("__n"), F.lit(1).alias("__m")))
+    per_key = keys.groupBy(*FACT_KEYS).agg(F.sum("__n").alias("__n"), F.max("__m").alias("__m"))
+    row = per_key.agg(F.max("__n"), F.sum(F.when(F.col("__m") == 0, F.col("__n")))).first()
     return int(row[0] or 0), int(row[1] or 0)
 
 
@@ -296,18 +289,15 @@ def _load_gold(wh: Warehouse, batch_ids: list[int], hook: WriteHook, as_one_batc
     # so the later rows of the same sales and ids take part and win.
     after = [b for b in wh.loaded_after(batch_ids[0]) if b not in batch_ids]
 
-    def with_later(keys: list[str]) -> DataFrame:
-        if not after:
-            return silver
-        own = silver.select(*keys).distinct().alias("__own")
-        later = wh.silver(after).alias("__later")
-        return silver.unionByName(later.join(own, key_condition("__later", "__own", keys, null_safe=True), "left_semi"))
+    later = wh.silver(after) if after else None
 
     # The four dimensions are independent: their writes run as concurrent jobs.
     new = {spec.name: Observation() for spec in DIMENSIONS}
 
     def write_dimension(spec: DimensionSpec) -> str:
-        incoming = members(with_later([spec.business_key]), spec)
+        incoming = members(silver if later is None else silver.unionByName(later), spec)
+        if later is not None:  # members are few, so the batches' own ids are picked last
+            incoming = incoming.join(silver.select(spec.business_key).distinct(), spec.business_key, "left_semi")
         if as_one_batch:
             incoming = incoming.withColumn(FIRST_BATCH, F.lit(0))
         wh.gold.write(spec.name, upsert_dimension(wh.dimension(spec), incoming, spec, new[spec.name], wh.retired_keys(spec)))
@@ -319,7 +309,13 @@ def _load_gold(wh: Warehouse, batch_ids: list[int], hook: WriteHook, as_one_batc
 
     # The fact: latest version per grain, upserted NULL-safely on the four keys.
     # Its rows feed the partition list, the check and the write, so they are kept.
-    source = first_per_group(with_later(GRAIN), GRAIN, latest_first(GRAIN))
+    # Silver has one row per batch and grain, so the batch alone tells which is the latest.
+    columns = ["batch_id", *GRAIN, *FACT_MEASURES]
+    versions = silver.select(*columns)
+    if later is not None:
+        own = versions.withColumn("__own", F.lit(True)).unionByName(later.select(*columns).withColumn("__own", F.lit(False)))
+        versions = own.withColumn("__own", F.max("__own").over(Window.partitionBy(*GRAIN))).where("__own").drop("__own")
+    source = first_per_group(versions, GRAIN, [F.desc("batch_id")])
     dims = [(spec, wh.dimension(spec)) for spec in DIMENSIONS]
     facts = fact_rows(source, dims).withColumn(FACT_PART, fact_partition()).checkpoint()
     per_part = facts.groupBy(FACT_PART).count().collect()

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from oracle import assert_same_rows, duck, spark_rows
 from starsmith.operators.keys import consecutive_keys
 from starsmith.operators.merge import DuplicateMergeKeys, merge_upsert
-from starsmith.plans import gold
+from starsmith.plans import gold, load
 from starsmith.plans.load import (DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, DIMENSIONS,
                                   LoadStopped, Warehouse, load_batches, load_pending, stop_after)
 from starsmith.plans.silver import silver_rows
-from starsmith.schemas import BRONZE_SCHEMA, FACT_KEYS
+from starsmith.schemas import BRONZE_SCHEMA, FACT_KEYS, FACT_MEASURES, GRAIN
 from starsmith.session import scratch_path
 from starsmith.sources.tables import SchemaMismatch, read_bronze, read_declared
 
@@ -211,3 +211,17 @@ def test_declared_schema_rejects_missing_or_mistyped_columns(spark, tmp_path):
         str(tmp_path / "bad.parquet"))
     with pytest.raises(SchemaMismatch):
         read_declared(spark, str(tmp_path / "bad.parquet"), BRONZE_SCHEMA)
+
+
+def test_a_load_shuffles_only_what_it_needs(spark, monkeypatch):
+    """The fact's rows carry no names, and a late batch's members are worked out without joining the later sales."""
+    columns, plans = [], []
+    first, found = load.first_per_group, load.members
+    monkeypatch.setattr(load, "first_per_group", lambda df, *rest: (columns.append(df.columns), first(df, *rest))[1])
+    monkeypatch.setattr(load, "members", lambda sales, spec: (plans.append(sales._jdf.queryExecution().toString()), found(sales, spec))[1])
+    wh = fresh_warehouse(spark)
+    for batch in (2, 1):
+        load_batches(wh, edge_bronze(spark), [batch])
+    assert columns == [["batch_id", *GRAIN, *FACT_MEASURES]] * 2
+    assert len(plans) == 8
+    assert not any("Join" in plan for plan in plans)

@@ -95,5 +95,15 @@ def test_few_and_rare_words(spark, texts):
     assert all(isclose(found[k], score, rel_tol=1e-9) for k, score in enumerate(wanted))
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    """Contexts seen only a few times among very many tokens are states as in a small corpus."""
+    texts = ["so " * 1_600_000, *(text for k in range(30) for text in (f"a{k} c{k} x{k}", f"b{k} c{k} y{k}") for _ in range(LEAST_COUNT))]
+    wanted, pairs = brute_force(texts, texts)
+    assert pairs > 30
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.score for r in score_texts(docs, F.lit(True)).collect()}
+    assert all(isclose(found[k], score, rel_tol=1e-9) for k, score in enumerate(wanted))
+
+
 def test_no_texts(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).collect() == []

@@ -119,9 +119,12 @@ class Warehouse:
         self._mark = None  # (last batch, mark) as last read or written by this object
 
     # -- silver ----------------------------------------------------------------
-    def write_silver(self, rows: DataFrame) -> None:
-        """Replace the partitions of the batches that ``rows`` hold, all at once."""
-        self.silvers.write(SILVER_TABLE, rows.select(*SILVER_COLUMNS, F.col("batch_id").alias(SILVER_PART)))
+    def write_silver(self, rows: DataFrame, placed: bool = False) -> None:
+        """Replace the partitions of the batches that ``rows`` hold, all at once.
+
+        ``placed`` says that each batch's rows lie in few tasks already.
+        """
+        self.silvers.write(SILVER_TABLE, rows.select(*SILVER_COLUMNS, F.col("batch_id").alias(SILVER_PART)), placed=placed)
 
     def silver_batches(self) -> list[int]:
         """The batches that silver holds (from the folder listing, no job)."""
@@ -249,7 +252,9 @@ def write_silver_batches(wh: Warehouse, rows: DataFrame, batch_ids: Sequence[int
     landed = rows.where(F.col("batch_id").isin(list(batch_ids))).select(*BRONZE_COLUMNS)
     if merge:
         landed = landed.unionByName(wh.silver(batch_ids).select(*BRONZE_COLUMNS))
-    wh.write_silver(silver_rows(landed))
+    # One shuffle both brings the versions of a sale together and gathers each batch in few tasks.
+    tasks = int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
+    wh.write_silver(silver_rows(landed, shares=-(-tasks // len(batch_ids))), placed=True)
 
 
 def load_batches(wh: Warehouse, bronze: DataFrame, batch_ids: Sequence[int],

@@ -13,6 +13,7 @@ still replaces what an earlier batch said.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsmith.functions.columns import enrich_sales, latest_first
 from starsmith.operators.dedupe import first_per_group
@@ -21,10 +22,16 @@ from starsmith.plans.sql import CURRENT_SALES_SQL
 from starsmith.sources.tables import read_bronze
 
 
-def silver_rows(bronze: DataFrame) -> DataFrame:
-    """One enriched row per (batch_id, grain): the batch's latest version of the sale."""
-    picked = first_per_group(bronze.select(*BRONZE_COLUMNS), ["batch_id", *GRAIN],
-                             latest_first(GRAIN, within_batch=True))
+def silver_rows(bronze: DataFrame, shares: int | None = None) -> DataFrame:
+    """One enriched row per (batch_id, grain): the batch's latest version of the sale.
+
+    With ``shares`` each batch's rows come out of that many tasks at most.
+    """
+    rows, group = bronze.select(*BRONZE_COLUMNS), ["batch_id", *GRAIN]
+    if shares is not None:
+        rows = rows.withColumn("__share", F.pmod(F.xxhash64(*GRAIN), F.lit(shares))).repartition("batch_id", "__share")
+        group = ["batch_id", "__share", *GRAIN]
+    picked = first_per_group(rows, group, latest_first(GRAIN, within_batch=True))
     return enrich_sales(picked).select(*SILVER_COLUMNS)
 
 

@@ -104,11 +104,17 @@ class VersionedStore:
             return None
         return self.spark.read.parquet(f"{self.table_dir(name)}/{committed[v]}")
 
+    def read_all(self, name: str, at_most: int | None = None) -> DataFrame | None:
+        """The rows of every committed version together (up to ``at_most``), for tables whose versions only add rows."""
+        paths = [f"{self.table_dir(name)}/{folder}" for v, folder in sorted(self._committed(name).items()) if at_most is None or v <= at_most]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-              version: int | None = None, notes: Sequence[str] = ()) -> int:
+              version: int | None = None, notes: Sequence[str] = (), placed: bool = False) -> int:
         """Write ``df`` as the next version of ``name`` (or as ``version``); return its number.
 
         ``notes`` are names of empty files that are committed with the version.
+        ``placed`` says that each partition's rows lie in few tasks already.
 
         Numbers never repeat: a folder left by a stopped write is skipped too.
         With an explicit ``version`` that is already committed nothing is
@@ -122,7 +128,7 @@ class VersionedStore:
             version = (max(taken) + 1) if taken else 1
         # A fresh attempt folder, so a folder left by a stopped attempt is never reused.
         folder = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
-        if partition_by:
+        if partition_by and not placed:
             # Rebalance on the partition columns: adaptive execution merges small
             # pieces and splits skewed ones, so each partition gets a few
             # right-sized files instead of one file per task.
@@ -205,10 +211,11 @@ class PartitionedVersionedStore:
         text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
         return f"{self.partition_col}={text}"
 
-    def write(self, name: str, df: DataFrame, removed: Sequence = ()) -> int:
+    def write(self, name: str, df: DataFrame, removed: Sequence = (), placed: bool = False) -> int:
         """Write ``df`` (holding the partition column) as a new version of its partitions.
 
         The partition values in ``removed`` leave the table with the same commit,
         unless ``df`` has new rows for them; earlier versions still hold them.
+        ``placed`` is as for :meth:`VersionedStore.write`.
         """
-        return self.versions_store.write(name, df, partition_by=[self.partition_col], notes=[_REMOVED + self._folder_name(v) for v in removed])
+        return self.versions_store.write(name, df, partition_by=[self.partition_col], notes=[_REMOVED + self._folder_name(v) for v in removed], placed=placed)

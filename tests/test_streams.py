@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duck, spark_rows
 from starsmith.plans import gold, reports, watermark
-from starsmith.plans.load import Warehouse, load_pending
+from starsmith.plans.load import Warehouse, load_pending, write_silver_batches
 from starsmith.plans.reports import units_by_year_branch_of
 from starsmith.plans.silver import current_sales, silver_rows
 from starsmith.plans.watermark import late_rows
@@ -82,6 +82,22 @@ def test_units_stream_replaces_corrected_figures(spark, landed):
     assert sorted_rows(got) == sorted_rows(units_by_year_branch_of(current_sales(bronze)))
 
 
+def test_silver_is_shuffled_once(spark, landed, monkeypatch):
+    """The shuffle that brings a sale's versions together also gathers the batches for the write."""
+    bronze, base = landed
+    wh, plans, write = Warehouse(spark, f"{base}/silver-once"), [], VersionedStore.write
+
+    def planned(self, name, df, partition_by=None, placed=False, **options):
+        sent = df if placed else df.hint("rebalance", *partition_by)
+        plans.append(sent._jdf.queryExecution().executedPlan().toString())
+        return write(self, name, df, partition_by, **options, **({"placed": True} if placed else {}))
+
+    monkeypatch.setattr(VersionedStore, "write", planned)
+    write_silver_batches(wh, bronze, range(1, BATCHES + 1))
+    assert [plan.split("InMemoryRelation")[0].count("Exchange hashpartitioning") for plan in plans] == [1]
+    assert sorted_rows(wh.silver()) == sorted_rows(silver_rows(bronze))
+
+
 def test_late_alert_stream_equals_report(spark, landed):
     bronze, base = landed
     streams.late_alert_stream(spark, f"{base}/landing", f"{base}/late-state", f"{base}/ck-late",

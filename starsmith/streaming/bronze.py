@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsmith.functions.columns import latest_first
 from starsmith.operators.dedupe import first_per_group
-from starsmith.operators.merge import key_condition, merge_upsert
+from starsmith.operators.merge import key_condition
 from starsmith.plans.load import Warehouse, batch_ids_of, load_gold, write_silver_batches
 from starsmith.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, GRAIN
 from starsmith.sources.store import VersionedStore
@@ -117,26 +117,29 @@ def _deltas(rows: DataFrame, sign: int) -> DataFrame:
 
 
 def apply_units_epoch(state: VersionedStore, rows: DataFrame, epoch: int) -> None:
-    """Fold one micro-batch into the current-sales table and the units report.
+    """Fold one micro-batch into the current sales and the units report.
 
     Only the grains the micro-batch touches are recomputed: their previous
     current rows are subtracted from the report and their new current rows
     added, so a correction replaces the earlier figure instead of adding to it.
-    Both tables are written as version ``epoch + 1``, computed from the versions
-    up to ``epoch``, so a replayed epoch changes nothing.
+    The new current rows alone are written, as version ``epoch + 1``; a sale's
+    current row is the latest over all versions.  Everything is computed from the
+    versions up to ``epoch``, so a replayed epoch changes nothing.
     """
-    current = state.read(CURRENT, at_most=epoch)
+    earlier = state.read_all(CURRENT, at_most=epoch)
     report = state.read(UNITS, at_most=epoch)
     incoming = rows.select(*BRONZE_COLUMNS)
-    if current is None:
+    if earlier is None:
         before = incoming.limit(0)
-        combined = incoming
     else:
+        # Sales of other dates are left out first, where they are read: dates are few, so they go to every task.
+        dates = F.broadcast(incoming.select("Date_ID").distinct()).alias("__d")
+        near = earlier.alias("__c").join(dates, key_condition("__c", "__d", ["Date_ID"], null_safe=True), "left_semi")
         touched = incoming.select(*GRAIN).distinct().alias("__t")
-        before = current.alias("__c").join(
-            touched, key_condition("__c", "__t", GRAIN, null_safe=True), "left_semi")
-        combined = before.unionByName(incoming)
-    after = first_per_group(combined, GRAIN, latest_first(GRAIN)).checkpoint(eager=True)
+        known = near.alias("__n").join(touched, key_condition("__n", "__t", GRAIN, null_safe=True), "left_semi")
+        before = first_per_group(known, GRAIN, latest_first(GRAIN)).checkpoint()
+    state.write(CURRENT, first_per_group(before.unionByName(incoming), GRAIN, latest_first(GRAIN)), version=epoch + 1)
+    after = state.read(CURRENT, version=epoch + 1)
     deltas = _deltas(before, -1).unionByName(_deltas(after, 1))
     if report is not None:
         deltas = deltas.unionByName(report.select("Year", "BranchName", "units", "units_n",
@@ -145,9 +148,6 @@ def apply_units_epoch(state: VersionedStore, rows: DataFrame, epoch: int) -> Non
                   .agg(F.sum("units").alias("units"), F.sum("units_n").alias("units_n"),
                        F.sum("rows_n").alias("rows_n"))
                   .where(F.col("rows_n") > 0))
-    new_current = after if current is None else merge_upsert(current, after, GRAIN,
-                                                             validate=False)
-    state.write(CURRENT, new_current, version=epoch + 1)
     state.write(UNITS, new_report.coalesce(1), version=epoch + 1)
 
 

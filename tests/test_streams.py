@@ -16,7 +16,7 @@ from oracle import assert_same_rows, duck, spark_rows
 from starsmith.plans import gold, reports, watermark
 from starsmith.plans.load import Warehouse, load_pending, write_silver_batches
 from starsmith.plans.reports import units_by_year_branch_of
-from starsmith.plans.silver import current_sales, silver_rows
+from starsmith.plans.silver import current_rows, current_sales, silver_rows
 from starsmith.plans.watermark import late_rows
 from starsmith.session import scratch_path
 from starsmith.sources.store import VersionedStore
@@ -82,6 +82,16 @@ def test_units_stream_replaces_corrected_figures(spark, landed):
     assert sorted_rows(got) == sorted_rows(units_by_year_branch_of(current_sales(bronze)))
 
 
+def test_units_epoch_writes_only_the_sales_it_touches(spark, landed):
+    bronze, base = landed
+    state = VersionedStore(spark, f"{base}/units-epochs")
+    last = bronze.where(F.col("batch_id") == BATCHES)
+    streams.apply_units_epoch(state, bronze.where(F.col("batch_id") < BATCHES), 0)
+    streams.apply_units_epoch(state, last, 1)
+    assert sorted_rows(state.read(streams.CURRENT, 2).select(last.columns)) == sorted_rows(current_rows(last).select(last.columns))
+    assert sorted_rows(streams.units_report(state)) == sorted_rows(units_by_year_branch_of(current_sales(bronze)))
+
+
 def test_silver_is_shuffled_once(spark, landed, monkeypatch):
     """The shuffle that brings a sale's versions together also gathers the batches for the write."""
     bronze, base = landed

@@ -32,10 +32,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starsmith.functions.columns import rev_per_unit
 from starsmith.operators.dedupe import first_per_group
 from starsmith.operators.dimension import FIRST_BATCH, DimensionSpec, members, upsert_dimension
-from starsmith.operators.fact import fact_rows
-from starsmith.operators.merge import DuplicateMergeKeys, merge_upsert
+from starsmith.operators.fact import attach_keys, fact_rows
+from starsmith.operators.merge import DuplicateMergeKeys
 from starsmith.plans.run_log import Attempt, RunLog
 from starsmith.plans.silver import silver_rows
 from starsmith.schemas import (BRONZE_COLUMNS, FACT_COLUMNS, FACT_KEYS, FACT_MEASURES, GRAIN,
@@ -57,6 +58,7 @@ SILVER_TABLE = "carsales"
 SILVER_PART = "silver_batch"
 FACT_PART = "fact_part"
 FACT_PARTITION_WIDTH = 32
+_REPEATED = "fact source repeats a key tuple"
 
 
 def fact_partition(width: int = FACT_PARTITION_WIDTH):
@@ -230,14 +232,34 @@ class Warehouse:
         return marks
 
 
-def _fact_source_check(facts: DataFrame, current: DataFrame | None) -> tuple[int, int]:
-    """(largest number of source rows sharing a key tuple, rows the merge inserts), one job and one shuffle of keys."""
-    keys = facts.select(*FACT_KEYS, F.lit(1).alias("__n"), F.lit(0).alias("__m"))
+def _write_fact(wh: Warehouse, facts: DataFrame, parts: Sequence[int | None]) -> tuple[int, int, int]:
+    """Upsert ``facts``, which lie in the partitions ``parts``, on the four keys; return (version, rows written, rows among them that replaced one).
+
+    One shuffle brings a sale's new and stored row together and gathers each
+    partition in few tasks.  A key that ``facts`` repeats stops the write.
+    """
+    columns = [*FACT_KEYS, "Revenue", "Units_Sold"]  # the revenue per unit follows from the measures
+    rows = facts.select(*columns, F.lit(True).alias("__new"))
+    current = wh.fact(list(parts))
     if current is not None:
-        keys = keys.unionByName(current.select(*FACT_KEYS, F.lit(0).alias("__n"), F.lit(1).alias("__m")))
-    per_key = keys.groupBy(*FACT_KEYS).agg(F.sum("__n").alias("__n"), F.max("__m").alias("__m"))
-    row = per_key.agg(F.max("__n"), F.sum(F.when(F.col("__m") == 0, F.col("__n")))).first()
-    return int(row[0] or 0), int(row[1] or 0)
+        rows = rows.unionByName(current.select(*columns, F.lit(False).alias("__new")))
+    tasks = int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.xxhash64(*FACT_KEYS), F.lit(-(-tasks // max(len(parts), 1))))
+    placed = rows.withColumns({FACT_PART: fact_partition(), "__share": share}).repartition(FACT_PART, "__share")
+    sale = Window.partitionBy(FACT_PART, "__share", *FACT_KEYS).orderBy(F.desc("__new"))
+    placed = placed.withColumns({"__at": F.row_number().over(sale), "__renewed": F.first("__new").over(sale)})
+    repeated = F.when(F.col("__new") & (F.col("__at") > 1), F.raise_error(F.lit(_REPEATED)).cast("boolean"))
+    written = Observation()
+    merged = (placed.withColumn("__kept", F.coalesce(repeated, F.col("__new") | ~F.col("__renewed")))
+              .observe(written, F.count_if("__new").alias("new"), F.count_if(~F.col("__kept")).alias("replaced"))
+              .where("__kept").withColumn("RevPerUnit", rev_per_unit()))
+    try:
+        version = wh.facts.write(FACT_TABLE, merged.select(*FACT_COLUMNS, FACT_PART), placed=True)
+    except Exception as error:
+        if _REPEATED in str(error):
+            raise DuplicateMergeKeys(f"{_REPEATED}; not written") from error
+        raise
+    return version, int(written.get["new"]), int(written.get["replaced"])
 
 
 def write_silver_batches(wh: Warehouse, rows: DataFrame, batch_ids: Sequence[int],
@@ -313,7 +335,6 @@ def _load_gold(wh: Warehouse, batch_ids: list[int], hook: WriteHook, as_one_batc
             wrote(done.result())
 
     # The fact: latest version per grain, upserted NULL-safely on the four keys.
-    # Its rows feed the partition list, the check and the write, so they are kept.
     # Silver has one row per batch and grain, so the batch alone tells which is the latest.
     columns = ["batch_id", *GRAIN, *FACT_MEASURES]
     versions = silver.select(*columns)
@@ -321,18 +342,11 @@ def _load_gold(wh: Warehouse, batch_ids: list[int], hook: WriteHook, as_one_batc
         own = versions.withColumn("__own", F.lit(True)).unionByName(later.select(*columns).withColumn("__own", F.lit(False)))
         versions = own.withColumn("__own", F.max("__own").over(Window.partitionBy(*GRAIN))).where("__own").drop("__own")
     source = first_per_group(versions, GRAIN, [F.desc("batch_id")])
-    dims = [(spec, wh.dimension(spec)) for spec in DIMENSIONS]
-    facts = fact_rows(source, dims).withColumn(FACT_PART, fact_partition()).checkpoint()
-    per_part = facts.groupBy(FACT_PART).count().collect()
-    current = wh.fact([r[0] for r in per_part])
-    if current is not None:
-        current = current.withColumn(FACT_PART, fact_partition())
-    widest, inserted = _fact_source_check(facts, current)
-    if widest > 1:
-        raise DuplicateMergeKeys(f"fact source repeats a key tuple {widest} times; not written")
-    n_fact = sum(r[1] for r in per_part)
-    merged = facts if current is None else merge_upsert(current, facts, FACT_KEYS, validate=False)
-    attempt.fact_version = wh.facts.write(FACT_TABLE, merged)
+    # Dealers are the most by far, so they are joined last, when the other ids are short keys.
+    dims = [(spec, wh.dimension(spec)) for spec in (DIM_BRANCH, DIM_MODEL, DIM_DATE, DIM_DEALER)]
+    dates = attach_keys(silver.select(DIM_DATE.business_key).distinct(), [(DIM_DATE, wh.dimension(DIM_DATE))])
+    parts = [r[0] for r in dates.select(fact_partition()).distinct().collect()]
+    attempt.fact_version, n_fact, updated = _write_fact(wh, fact_rows(source, dims), parts)
     wrote(FACT_TABLE)
 
     # The mark, last.
@@ -342,7 +356,7 @@ def _load_gold(wh: Warehouse, batch_ids: list[int], hook: WriteHook, as_one_batc
     counts = {name: int(observed.get["n"]) for name, observed in new.items()}
     return BatchReport(
         batch_id=batch_ids[-1], silver_rows=n_fact,
-        fact_inserted=inserted, fact_updated=n_fact - inserted,
+        fact_inserted=n_fact - updated, fact_updated=updated,
         new_branches=counts[DIM_BRANCH.name], new_dealers=counts[DIM_DEALER.name],
         new_models=counts[DIM_MODEL.name], new_dates=counts[DIM_DATE.name], mark=wh.saved_mark()[1])
 

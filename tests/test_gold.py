@@ -225,3 +225,26 @@ def test_a_load_shuffles_only_what_it_needs(spark, monkeypatch):
     assert columns == [["batch_id", *GRAIN, *FACT_MEASURES]] * 2
     assert len(plans) == 8
     assert not any("Join" in plan for plan in plans)
+
+
+def test_the_fact_is_merged_in_one_shuffle(spark, monkeypatch):
+    """New and stored rows meet where they are written, so neither the check nor the merge shuffles them again."""
+    wh = fresh_warehouse(spark)
+    load_batches(wh, edge_bronze(spark), [1])
+    plans, write = [], wh.facts.write
+    monkeypatch.setattr(wh.facts, "write", lambda name, df, **how: (plans.append((df._jdf.queryExecution().optimizedPlan().toString(), how)), write(name, df, **how))[1])
+    load_batches(wh, edge_bronze(spark), [2])
+    (plan, how), = plans
+    assert how == {"placed": True}
+    assert plan.count("RepartitionByExpression") == 1
+    assert "LeftAnti" not in plan
+
+
+def test_a_repeated_key_tuple_stops_the_write_of_the_fact(spark):
+    wh = fresh_warehouse(spark)
+    load_batches(wh, edge_bronze(spark), [1])
+    before = sorted(spark_rows(wh.fact()), key=str)
+    twice = wh.fact().unionByName(wh.fact().limit(1))
+    with pytest.raises(DuplicateMergeKeys):
+        load._write_fact(wh, twice, [0, None])
+    assert sorted(spark_rows(wh.fact()), key=str) == before

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsmith.functions.columns import latest_first
 from starsmith.operators.dedupe import first_per_group
 from starsmith.operators.dimension import members, upsert_dimension
 from starsmith.operators.fact import attach_keys, fact_rows
@@ -14,7 +13,7 @@ from starsmith.plans.gold import FACT_SALES_UPSERT_SQL, loaded_warehouse, new_wa
 from starsmith.plans.load import (DIM_BRANCH, DIM_DEALER, DIMENSIONS, FACT_PART, FACT_TABLE, SILVER_PART, SILVER_TABLE, Warehouse,
                                   fact_partition, load_pending)
 from starsmith.plans.sql import BATCH_ORDER_SQL, BRONZE_COLUMNS_SQL, CURRENT_SALES_SQL, member_keys_sql, member_latest_sql
-from starsmith.schemas import BRONZE_COLUMNS, FACT_COLUMNS, FACT_KEYS, GRAIN
+from starsmith.schemas import BRONZE_COLUMNS, FACT_COLUMNS, FACT_KEYS, FACT_MEASURES, GRAIN
 from starsmith.sources.store import VersionedStore
 from starsmith.sources.tables import read_bronze
 
@@ -36,15 +35,18 @@ def withdraw(wh: Warehouse, batch_id: int) -> None:
     others = wh.silver([b for b in wh.silver_batches() if b != batch_id])
     for spec in DIMENSIONS:
         if spec.attributes:
+            # Members are few, so the batch's own ids are picked from them, not from all sales.
             ids = gone.select(spec.business_key).distinct()
-            known = members(others.join(ids, spec.business_key, "left_semi"), spec)
+            known = members(others, spec).join(ids, spec.business_key, "left_semi")
             wh.gold.write(spec.name, upsert_dimension(wh.dimension(spec), known, spec, retired=wh.retired_keys(spec)))
 
     dims = [(spec, wh.dimension(spec)) for spec in DIMENSIONS]
     grains = gone.select(*GRAIN).distinct()
     withdrawn = attach_keys(grains, dims).select(*FACT_KEYS).checkpoint()
-    versions = others.alias("o").join(grains.alias("g"), key_condition("o", "g", GRAIN, null_safe=True), "left_semi")
-    back = fact_rows(first_per_group(versions, GRAIN, latest_first(GRAIN)), dims)
+    # Silver has one row per batch and sale, so the batch alone tells which is the latest.
+    sales = others.select("batch_id", *GRAIN, *FACT_MEASURES).alias("o")
+    versions = sales.join(grains.alias("g"), key_condition("o", "g", GRAIN, null_safe=True), "left_semi")
+    back = fact_rows(first_per_group(versions, GRAIN, [F.desc("batch_id")]), dims)
     touched = [r[0] for r in withdrawn.select(fact_partition()).distinct().collect()]
     kept = wh.fact(touched).alias("f").join(withdrawn.alias("w"), key_condition("f", "w", FACT_KEYS, null_safe=True), "left_anti")
     now = kept.unionByName(back).withColumn(FACT_PART, fact_partition()).checkpoint()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same_rows, duck, spark_rows
 from starsmith.plans import corrections
 from starsmith.plans.load import DIM_BRANCH, DIMENSIONS, FACT_TABLE, Warehouse, load_batches, load_pending
-from starsmith.schemas import BRONZE_SCHEMA, FACT_KEYS
+from starsmith.schemas import BRONZE_SCHEMA, FACT_KEYS, FACT_MEASURES, GRAIN
 from starsmith.session import scratch_path
 
 
@@ -76,3 +76,18 @@ def test_a_lost_row_is_found(spark):
     corrections.check_layers(wh, fates)
     with pytest.raises(corrections.LayersDiffer, match=r"\[2\]"):
         corrections.check_layers(wh, corrections.row_fates(rows.unionByName(landed(spark, sale(2, date="lost")))))
+
+
+def test_withdrawal_shuffles_only_what_it_needs(spark, monkeypatch):
+    """Members are worked out without joining the other batches' sales, and those sales carry no names."""
+    wh = warehouse(spark)
+    load_pending(wh, landed(spark, sale(1), sale(2, revenue=99, name="Wrong")))
+    columns, plans = [], []
+    first, found = corrections.first_per_group, corrections.members
+    monkeypatch.setattr(corrections, "first_per_group", lambda df, *rest: (columns.append(df.columns), first(df, *rest))[1])
+    monkeypatch.setattr(corrections, "members", lambda sales, spec: (plans.append(sales._jdf.queryExecution().toString()), found(sales, spec))[1])
+    corrections.withdraw(wh, 2)
+    assert columns == [["batch_id", *GRAIN, *FACT_MEASURES]]
+    assert len(plans) == 3
+    assert not any("Join" in plan for plan in plans)
+    assert [r[0] for r in wh.fact().select("Revenue").collect()] == [10]

@@ -39,7 +39,8 @@ from starsmith.session import scratch_path
 BAND_RATIO = 1.3
 SUBSET_SEGMENTS = (2, 3, 4)
 SPARE_PARTS = 0.15
-KEYS_PER_BUCKET = 1_000_000
+KEYS_PER_BUCKET = 500_000
+KEYS_HELD = 500_000
 MARKS = 1 << 25
 BLOCK_ROWS = 2_000  # of a key's documents that one task compares with as many others
 
@@ -166,7 +167,7 @@ def _keys(width: int, plan: list[Band], buckets: int):
                     keys, of = band_keys(plan[k], [s for _, s in members])
                     held.append((keys, np.array([i for i, _ in members], np.int64)[of]))
                     waiting += len(keys)
-                if waiting > 1_500_000:
+                if waiting > KEYS_HELD:
                     yield flush()
                     waiting = 0
         if held:
@@ -247,23 +248,21 @@ def _alike(percent: int):
 
 
 def _marks(ids: DataFrame) -> np.ndarray:
-    """``MARKS`` flags, set for the last bits of the given ids: 4 MB that rule out most other ids."""
+    """``MARKS`` flags as bits, set for the last bits of the given ids: 4 MB that rule out most other ids."""
     low = F.col("id").bitwiseAND(MARKS - 1)
     words = (ids.select(F.shiftright(low, 6).alias("word"), F.expr("shiftleft(1L, cast(id & 63 as int))").alias("bit"))
              .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
     flags = np.zeros(MARKS // 64, np.int64)
     flags[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-    return np.unpackbits(flags.view(np.uint8), bitorder="little").view(bool)
+    return flags.view(np.uint8)
 
 
 def _sets(width: int, marks: np.ndarray):
     """The n-gram sets of the documents whose ids are marked."""
-    packed = np.packbits(marks)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.unpackbits(packed).view(bool)
         for batch in batches:
-            batch = batch.filter(pa.array(marks[batch.column("doc_id").to_numpy() & (MARKS - 1)]))
+            low = batch.column("doc_id").to_numpy() & (MARKS - 1)
+            batch = batch.filter(pa.array((marks[low >> 3] >> (low & 7) & 1).astype(bool)))
             for rows in text_slices(batch, "text"):
                 found = pa.array([s.tobytes() for s in shingle_sets(rows.column("text"), width)], pa.binary())
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), found], ["id", "set"])
@@ -313,8 +312,7 @@ def similar_text_classes(docs: DataFrame, percent: int = 80, width: int = 5) ->
 
     first = profile.where("n_shingles > 0").groupBy("n_shingles", "digest", "digest2").agg(F.min("doc_id").alias("b"))
     copies = profile.join(first, ["n_shingles", "digest", "digest2"]).select(F.col("doc_id").alias("a"), "b").where("a > b")
-    links = copies.union(verified(close)).checkpoint()
-    classes = components(links).checkpoint()
+    classes = components(copies.union(verified(close))).checkpoint()
 
     # A key's least document may be unlike two others that are alike.
     def classed(rows: DataFrame, end: str) -> DataFrame:
@@ -325,7 +323,8 @@ def similar_text_classes(docs: DataFrame, percent: int = 80, width: int = 5) ->
     shared = shared.where("members > 2")  # else both are compared already
     split = shared.join(apart, ["a", "b"], "left_semi").select("shared").distinct()
     members = shared.join(split, "shared", "left_semi")
-    members = members.select("shared", F.col("a").alias("id"), "members").union(members.groupBy("shared").agg(F.min("b"), F.max("members")))
+    # Alike documents share many keys; the same documents are compared once.
+    members = members.select("shared", F.col("a").alias("id"), "members").distinct().union(members.groupBy("shared").agg(F.min("b"), F.max("members")))
     # A large group is cut into blocks, and each pair of blocks is a group of its own.
     blocks = F.ceil(F.col("members") / BLOCK_ROWS)
     members = (members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
@@ -335,7 +334,10 @@ def similar_text_classes(docs: DataFrame, percent: int = 80, width: int = 5) ->
                .withColumn("bucket", F.when(F.col("blocks") == 1, F.pmod("shared", F.lit(buckets))).otherwise(F.col("shared")))
                .select("bucket", "shared", "id", "class", "size", "parity", "block"))
     missed = members.groupBy("bucket").applyInArrow(_unlinked(percent), "a long, b long").distinct().join(close, ["a", "b"], "left_anti").checkpoint()
-    if not missed.isEmpty():
-        classes = components(links.union(verified(missed)))
-    classes = classes.select(F.col("id").alias("doc_id"), F.col("component").alias("component_id"))
-    return profile.select("doc_id", "n_shingles").join(classes, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    found = classes.select(F.col("id").alias("doc_id"), F.col("component").alias("component_id"))
+    found = profile.select("doc_id", "n_shingles").join(found, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    if missed.isEmpty():
+        return found
+    joined = components(classed(classed(verified(missed), "a"), "b").select(F.col("a_class").alias("a"), F.col("b_class").alias("b")))
+    return (found.join(joined.withColumnRenamed("id", "component_id"), "component_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "component_id").alias("component_id")))

@@ -6,10 +6,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from starsmith.llm.additive import fit_additive
 from starsmith.llm.decontaminate import benchmark_passages
 from starsmith.llm.lexicon import Lexicon
 from starsmith.llm.licences import licence_notices, templates
+from starsmith.llm.links import components
 from starsmith.llm.near_vectors import near_vector_classes
 from starsmith.llm.ngram_join import band_keys, bands, similar_text_classes
 from starsmith.llm.packing import fill_windows, pack_documents
@@ -101,6 +104,24 @@ def test_large_groups_compared_in_blocks(docs, texts, monkeypatch):
     assert sorted(similar_text_classes(docs).collect()) == whole
 
 
+def test_sets_of_marked_documents_need_little_memory():
+    marks = np.zeros(ngram_join.MARKS // 8, np.uint8)
+    marks[1] = 0b100
+    rows = pa.RecordBatch.from_pydict({"doc_id": pa.array([3, 10, ngram_join.MARKS + 10]), "text": ["a b c", "d e f", "g h i"]})
+    tracemalloc.start()
+    found = [k for batch in ngram_join._sets(5, marks)(iter([rows])) for k in batch.column("id").to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [10, ngram_join.MARKS + 10]
+    assert peak < 16 << 20
+
+
+def test_components_of_chains_and_stars(spark):
+    links = [(k, k + 1) for k in range(1, 20)] + [(40, k) for k in range(41, 60)] + [(70, 71), (71, 71), (72, 70), (71, 72)]
+    found = {r["id"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {**dict.fromkeys(range(1, 21), 1), **dict.fromkeys(range(40, 60), 40), **dict.fromkeys((70, 71, 72), 70)}
+
+
 def test_repeated_rows_are_copies(spark):
     text = "one two three four five six"
     docs = spark.createDataFrame([(1, text), (1, text), (1, "another text"), (2, text), (3, "alone"), (None, text), (None, text)], "doc_id long, text string")

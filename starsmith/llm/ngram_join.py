@@ -42,7 +42,7 @@ SPARE_PARTS = 0.15
 KEYS_PER_BUCKET = 500_000
 KEYS_HELD = 500_000
 MARKS = 1 << 25
-BLOCK_ROWS = 2_000  # of a key's documents that one task compares with as many others
+BLOCK_ROWS = 2_000  # documents of one group that a task compares with as many others
 
 
 @dataclass(frozen=True)
@@ -210,14 +210,14 @@ def _may_link(percent: int):
 def _unlinked(percent: int):
     """Pairs of a shared key whose documents lie in different classes and may yet be alike."""
     def run(rows: pa.Table) -> pa.Table:
-        shared, ids, classes, sizes, blocks = (rows.column(c).to_numpy() for c in ("shared", "id", "class", "size", "block"))
+        shared, ids, classes, sizes, blocks, other = (rows.column(c).to_numpy() for c in ("shared", "id", "class", "size", "block", "other"))
         parity = [np.frombuffer(x, np.uint8) for x in rows.column("parity").to_pylist()]
         order = np.lexsort((sizes, shared))
         found = []
         edges = np.flatnonzero(np.diff(shared[order], prepend=np.nan, append=np.nan))
         for lo, hi in zip(edges[:-1], edges[1:], strict=True):
             group = order[lo:hi]
-            one_block = (blocks[group] == blocks[group[0]]).all()
+            one_block = blocks[group[0]] == other[group[0]]
             bits = min(len(parity[i]) for i in group)
             folded = np.stack([np.bitwise_xor.reduce(parity[i].reshape(-1, bits), axis=0) for i in group])
             for k, i in enumerate(group):  # with those of up to the largest size that can be alike
@@ -323,16 +323,16 @@ def similar_text_classes(docs: DataFrame, percent: int = 80, width: int = 5) ->
     shared = shared.where("members > 2")  # else both are compared already
     split = shared.join(apart, ["a", "b"], "left_semi").select("shared").distinct()
     members = shared.join(split, "shared", "left_semi")
-    # Alike documents share many keys; the same documents are compared once.
-    members = members.select("shared", F.col("a").alias("id"), "members").distinct().union(members.groupBy("shared").agg(F.min("b"), F.max("members")))
-    # A large group is cut into blocks, and each pair of blocks is a group of its own.
-    blocks = F.ceil(F.col("members") / BLOCK_ROWS)
-    members = (members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    members = members.select("shared", "b", F.col("a").alias("id")).union(members.select("shared", "b", "b")).distinct()
+    # Alike documents share many keys.  All keys with the same least document go to one task, which gives a pair once.
+    # If they have very many documents, these are cut into blocks, and each pair of blocks is a task's.
+    least = met.groupBy("b").agg(F.ceil((F.count("*") + 1) / BLOCK_ROWS).alias("blocks"))
+    members = (members.join(least, "b").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-               .withColumn("shared", F.when(F.col("blocks") == 1, F.col("shared")).otherwise(F.xxhash64("shared", F.least("block", "other"), F.greatest("block", "other")))))
+               .withColumn("bucket", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("b"), F.lit(buckets)))
+                           .otherwise(F.xxhash64("b", F.least("block", "other"), F.greatest("block", "other")))))
     members = (classed(members, "id").withColumnRenamed("id_class", "class").join(facts, "id")
-               .withColumn("bucket", F.when(F.col("blocks") == 1, F.pmod("shared", F.lit(buckets))).otherwise(F.col("shared")))
-               .select("bucket", "shared", "id", "class", "size", "parity", "block"))
+               .select("bucket", "shared", "id", "class", "size", "parity", "block", "other"))
     missed = members.groupBy("bucket").applyInArrow(_unlinked(percent), "a long, b long").distinct().join(close, ["a", "b"], "left_anti").checkpoint()
     found = classes.select(F.col("id").alias("doc_id"), F.col("component").alias("component_id"))
     found = profile.select("doc_id", "n_shingles").join(found, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import tracemalloc
+import uuid
 import zlib
 from collections import Counter
 
@@ -122,6 +123,31 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**dict.fromkeys(range(1, 21), 1), **dict.fromkeys(range(40, 60), 40), **dict.fromkeys((70, 71, 72), 70)}
 
 
+def test_pairs_of_many_shared_keys_are_found_once(spark, monkeypatch, tmp_path):
+    """Near copies share most of their keys; a pair across classes is not given again for each."""
+    def counted(percent):
+        def run(rows):
+            found = unlinked(percent)(rows)
+            (tmp_path / uuid.uuid4().hex).write_text("\n".join(f"{a} {b}" for a, b in zip(found["a"].to_pylist(), found["b"].to_pylist(), strict=True)))
+            return found
+        return run
+
+    unlinked = ngram_join._unlinked
+    monkeypatch.setattr(ngram_join, "_unlinked", counted)
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(150)]
+    texts = []
+    for k in range(60):  # texts made up for the test: all but the first differ in one word, and half have another end too
+        words = list(base) if k % 2 == 0 else base[:138] + [f"x{j}" for j in range(12)]
+        if k:
+            words[rng.randrange(5, 130)] = f"y{k}"
+        texts.append((k, " ".join(words)))
+    found = similar_text_classes(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {0, 1}
+    pairs = [line for file in tmp_path.iterdir() for line in file.read_text().split("\n") if line]
+    assert 0 < len(set(pairs)) and len(pairs) < 2 * len(set(pairs))
+
+
 def test_repeated_rows_are_copies(spark):
     text = "one two three four five six"
     docs = spark.createDataFrame([(1, text), (1, text), (1, "another text"), (2, text), (3, "alone"), (None, text), (None, text)], "doc_id long, text string")
